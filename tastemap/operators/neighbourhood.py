@@ -30,9 +30,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.functions import RATING_HIGH, RATING_LOW, clamp
-from tastemap.operators.profiles import rating_lookup, request_pairs, user_means
+from tastemap.operators.profiles import business_degrees, pair_table, request_pairs, user_means_from_pairs
 from tastemap.operators.similarity import corated_pairs, pair_statistics
-from tastemap.operators.skew import grid_join
+from tastemap.operators.skew import grid_join, key_counts
 
 MODES = ("upper", "symmetric")
 
@@ -45,14 +45,16 @@ def _order(mode: str) -> str:
     return "upper" if mode == "upper" else "both"
 
 
-def neighbour_weights(lookup: DataFrame, users: DataFrame, mode: str = "upper") -> DataFrame:
+def neighbour_weights(
+    lookup: DataFrame, users: DataFrame, mode: str = "upper", degrees: DataFrame | None = None
+) -> DataFrame:
     """``user_id, neighbour_id, weight`` with a non-zero weight, for the given users.
 
     In ``upper`` mode the neighbour's ID sorts after the user's; in
     ``symmetric`` mode it may sort on either side. The weight of a pair does
     not depend on which user is first.
     """
-    pairs = corated_pairs(lookup, left_users=users, order=_order(mode))
+    pairs = corated_pairs(lookup, left_users=users, order=_order(mode), degrees=degrees)
     return (
         pair_statistics(pairs)
         .filter(F.col("weight") != 0)
@@ -68,7 +70,8 @@ def neighbour_contributions(
 ) -> DataFrame:
     """``user_id, business_id, neighbour_id, weight, deviation`` per request and usable neighbour."""
     users = requests.select("user_id").distinct()
-    weights = neighbour_weights(lookup, users, mode)
+    degrees = business_degrees(lookup)
+    weights = neighbour_weights(lookup, users, mode, degrees)
     raters = lookup.join(means.select("user_id", "mean_rating"), "user_id", "inner").select(
         F.col("user_id").alias("neighbour_id"),
         "business_id",
@@ -79,7 +82,10 @@ def neighbour_contributions(
         side = F.col("neighbour_id") > F.col("user_id")
     else:
         side = F.col("neighbour_id") != F.col("user_id")
-    candidates = grid_join(asked, raters, ["business_id"], extra=side)
+    asked_counts = key_counts(asked, ["business_id"])
+    candidates = grid_join(
+        asked, raters, ["business_id"], extra=side, left_counts=asked_counts, right_counts=degrees
+    )
     return candidates.join(weights, ["user_id", "neighbour_id"], "inner").select(
         "user_id", "business_id", "neighbour_id", "weight", "deviation"
     )
@@ -93,7 +99,8 @@ def score_requests(train: DataFrame, test: DataFrame, mode: str = "upper", unkno
     ``raw`` is unclipped, ``prediction`` is clipped to the rating scale, and
     ``path`` says how the pair was predicted (one of :data:`PATHS`).
     """
-    return score_pairs(rating_lookup(train), user_means(train), request_pairs(test), mode, unknown_user_mean)
+    pairs = pair_table(train)
+    return score_pairs(pairs, user_means_from_pairs(pairs), request_pairs(test), mode, unknown_user_mean)
 
 
 def score_pairs(
@@ -103,7 +110,11 @@ def score_pairs(
     mode: str = "upper",
     unknown_user_mean: float = 0.0,
 ) -> DataFrame:
-    """:func:`score_requests` from a prepared rating lookup, user means and request pairs."""
+    """:func:`score_requests` from a prepared rating lookup, user means and request pairs.
+
+    ``lookup`` needs ``user_id, business_id, rating`` (a :func:`pair_table`
+    will do); ``means`` needs ``user_id, mean_rating``.
+    """
     contributions = neighbour_contributions(lookup, means, requests, mode)
     sums = contributions.groupBy("user_id", "business_id").agg(
         F.count(F.lit(1)).alias("n_neighbours"),

@@ -36,6 +36,21 @@ def business_user_sets(train: DataFrame) -> DataFrame:
     )
 
 
+def pair_table(train: DataFrame) -> DataFrame:
+    """One row per (user, business): largest rating, row count and rating sum.
+
+    Everything the neighbourhood job needs from the train rows derives from
+    this table (the lookup, the user means, the business degrees), so a job
+    can compute it once, write it, and never read the raw rows again.
+    """
+    r = F.col("rating").cast("double")
+    return train.groupBy("user_id", "business_id").agg(
+        F.max(r).alias("rating"),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum(r).alias("rating_sum"),
+    )
+
+
 def rating_lookup(train: DataFrame) -> DataFrame:
     """One rating per (user, business): the largest, with the pair's row count."""
     return train.groupBy("user_id", "business_id").agg(
@@ -52,6 +67,19 @@ def user_means(train: DataFrame) -> DataFrame:
     )
 
 
+def user_means_from_pairs(pairs: DataFrame) -> DataFrame:
+    """:func:`user_means` from a :func:`pair_table` (sums of per-pair sums and counts)."""
+    return pairs.groupBy("user_id").agg(
+        (F.sum("rating_sum") / F.sum("n_rows")).alias("mean_rating"),
+        F.sum("n_rows").cast("bigint").alias("n_ratings"),
+    )
+
+
+def business_degrees(lookup: DataFrame) -> DataFrame:
+    """``business_id, n_raters``: distinct raters per business, from a lookup."""
+    return lookup.groupBy("business_id").agg(F.count(F.lit(1)).alias("n_raters"))
+
+
 def user_count(train: DataFrame) -> DataFrame:
     """Number of distinct users, as one row."""
     return train.agg(F.count_distinct("user_id").alias("n_users"))

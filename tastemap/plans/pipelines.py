@@ -23,8 +23,8 @@ from tastemap.functions import double_text
 from tastemap.operators import als as als_ops
 from tastemap.operators.evaluation import absolute_errors, histogram_lines, join_actuals, report
 from tastemap.operators.ids import encode_ratings
-from tastemap.operators.neighbourhood import score_requests
-from tastemap.operators.profiles import user_pair_count, user_profiles
+from tastemap.operators.neighbourhood import score_pairs
+from tastemap.operators.profiles import pair_table, request_pairs, user_means_from_pairs, user_profiles
 from tastemap.operators.similarity import corated_pairs, pair_statistics
 from tastemap.sources.export_lines import (
     classify_lines,
@@ -71,12 +71,16 @@ def user_based_cf_job(
 ) -> UserCFResult:
     """Predict every test pair from similar users, write the file, report errors."""
     start = time.time()
-    scored_pairs = _materialise(score_requests(train, test, mode), f"{out_dir}/scored_pairs")
+    pairs = _materialise(pair_table(train), f"{out_dir}/train_pairs")
+    means = _materialise(user_means_from_pairs(pairs), f"{out_dir}/user_means")
+    requests = _materialise(request_pairs(test), f"{out_dir}/requests")
+    scored_pairs = _materialise(score_pairs(pairs, means, requests, mode), f"{out_dir}/scored_pairs")
     predictions = scored_pairs.select("user_id", "business_id", "prediction")
     prediction_path = write_predictions(predictions, f"{out_dir}/predictions", CSV_SEPARATOR)
     rows = absolute_errors(join_actuals(test, predictions))
     figures = report(rows).collect()[0].asDict()
-    n_pairs = user_pair_count(train).collect()[0]["n_pairs"]
+    n_users = means.count()
+    n_pairs = n_users * (n_users - 1) // 2
     lines = [f">={k} and <{k + 1}: {figures[f'b{k}']}" for k in range(5)]
     lines.append(f"RMSE = {shortest_text(figures['rmse'])}")
     lines.append(f"Count is {n_pairs}")
