@@ -48,3 +48,37 @@ def decode_pairs(coded: DataFrame, users: DataFrame, businesses: DataFrame) -> D
         coded.join(users.withColumnRenamed("idx", "user_idx"), "user_idx", "inner")
         .join(businesses.withColumnRenamed("idx", "business_idx"), "business_idx", "inner")
     )
+
+
+def ordered_codes(values: DataFrame, column: str, name: str = "code") -> DataFrame:
+    """``column, code``: a unique long per distinct value, ordered like the values' bytes.
+
+    The distinct values are range-partitioned and sorted, and the code is
+    ``monotonically_increasing_id`` (partition index in the high bits, row
+    within the partition in the low bits), so comparing codes compares the
+    strings. Codes are not dense and depend on the partitioning: write the
+    table once and use that copy for both encoding and decoding.
+    """
+    n_parts = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        values.select(column)
+        .filter(F.col(column).isNotNull())
+        .distinct()
+        .repartitionByRange(n_parts, column)
+        .sortWithinPartitions(column)
+        .select(column, F.monotonically_increasing_id().alias(name))
+    )
+
+
+def to_codes(df: DataFrame, codes: DataFrame, column: str) -> DataFrame:
+    """Replace ``column`` by its code (inner join with an :func:`ordered_codes` table)."""
+    cols = [F.col("_code").alias(column) if c == column else F.col(c) for c in df.columns]
+    return df.join(codes.select(column, F.col(codes.columns[1]).alias("_code")), column, "inner").select(*cols)
+
+
+def from_codes(df: DataFrame, codes: DataFrame, column: str) -> DataFrame:
+    """Replace the code in ``column`` by the original value."""
+    mapping = codes.select(F.col(codes.columns[1]).alias("_code"), F.col(column).alias("_value"))
+    joined = df.join(mapping, df[column] == mapping["_code"], "inner")
+    cols = [F.col("_value").alias(column) if c == column else df[c] for c in df.columns]
+    return joined.select(*cols)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tastemap.functions import double_text
 from tastemap.operators import als as als_ops
 from tastemap.operators.evaluation import absolute_errors, histogram_lines, join_actuals, report
-from tastemap.operators.ids import encode_ratings
+from tastemap.operators.ids import encode_ratings, from_codes, ordered_codes, to_codes
 from tastemap.operators.neighbourhood import score_pairs
 from tastemap.operators.profiles import pair_table, request_pairs, user_means_from_pairs, user_profiles
 from tastemap.operators.similarity import corated_pairs, pair_statistics
@@ -39,6 +39,12 @@ log = logging.getLogger("tastemap")
 
 Logger = Callable[[str], None]
 
+# Train (user, business) pairs from which the neighbourhood job switches to
+# integer codes. Measured locally: at 143 thousand pairs the code tables cost
+# about 5 s more than they save; the co-rated work they shrink grows faster
+# than the pair count.
+COMPACT_ID_ROWS = 2_000_000
+
 
 def _materialise(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
@@ -50,6 +56,31 @@ def shortest_text(value: float | None) -> str:
     return "null" if value is None else repr(float(value))
 
 
+def coded_scores(pairs: DataFrame, requests: DataFrame, mode: str, out_dir: str) -> DataFrame:
+    """:func:`score_pairs` on long codes instead of string IDs, decoded at the end.
+
+    The co-rated self-join and the pair aggregate move and hash two 8-byte
+    codes per row instead of two IDs of twenty-odd bytes. Codes are assigned
+    in byte order of the IDs, so the neighbour rule ``v > u`` is unchanged.
+    The code tables are written once and used for both directions.
+    """
+    users = _materialise(
+        ordered_codes(pairs.select("user_id").unionByName(requests.select("user_id")), "user_id"),
+        f"{out_dir}/user_codes",
+    )
+    businesses = _materialise(
+        ordered_codes(pairs.select("business_id").unionByName(requests.select("business_id")), "business_id"),
+        f"{out_dir}/business_codes",
+    )
+    coded_pairs = _materialise(
+        to_codes(to_codes(pairs, users, "user_id"), businesses, "business_id"), f"{out_dir}/coded_pairs"
+    )
+    coded_means = _materialise(user_means_from_pairs(coded_pairs), f"{out_dir}/coded_means")
+    coded_requests = to_codes(to_codes(requests, users, "user_id"), businesses, "business_id")
+    scored = score_pairs(coded_pairs, coded_means, coded_requests, mode)
+    return from_codes(from_codes(scored, users, "user_id"), businesses, "business_id")
+
+
 @dataclass
 class UserCFResult:
     predictions: DataFrame  # user_id, business_id, prediction
@@ -68,18 +99,31 @@ def user_based_cf_job(
     out_dir: str,
     mode: str = "upper",
     emit: Logger = log.info,
+    compact_ids: bool | None = None,
 ) -> UserCFResult:
-    """Predict every test pair from similar users, write the file, report errors."""
+    """Predict every test pair from similar users, write the file, report errors.
+
+    With ``compact_ids`` the pair work runs on long codes that sort like the
+    IDs' bytes (see :func:`coded_scores`); the results are the same. The
+    default decides by the size of the train pair table: below
+    :data:`COMPACT_ID_ROWS` pairs the extra code tables cost more than the
+    smaller shuffle saves.
+    """
     start = time.time()
     pairs = _materialise(pair_table(train), f"{out_dir}/train_pairs")
-    means = _materialise(user_means_from_pairs(pairs), f"{out_dir}/user_means")
     requests = _materialise(request_pairs(test), f"{out_dir}/requests")
-    scored_pairs = _materialise(score_pairs(pairs, means, requests, mode), f"{out_dir}/scored_pairs")
+    if compact_ids is None:
+        compact_ids = pairs.count() >= COMPACT_ID_ROWS
+    if compact_ids:
+        scored = coded_scores(pairs, requests, mode, out_dir)
+    else:
+        scored = score_pairs(pairs, user_means_from_pairs(pairs), requests, mode)
+    scored_pairs = _materialise(scored, f"{out_dir}/scored_pairs")
+    n_users = scored_pairs.sparkSession.read.parquet(f"{out_dir}/train_pairs").select("user_id").distinct().count()
     predictions = scored_pairs.select("user_id", "business_id", "prediction")
     prediction_path = write_predictions(predictions, f"{out_dir}/predictions", CSV_SEPARATOR)
     rows = absolute_errors(join_actuals(test, predictions))
     figures = report(rows).collect()[0].asDict()
-    n_users = means.count()
     n_pairs = n_users * (n_users - 1) // 2
     lines = [f">={k} and <{k + 1}: {figures[f'b{k}']}" for k in range(5)]
     lines.append(f"RMSE = {shortest_text(figures['rmse'])}")
