@@ -33,6 +33,7 @@ from tastemap.functions import RATING_HIGH, RATING_LOW, clamp
 from tastemap.operators.profiles import business_degrees, pair_table, request_pairs, user_means_from_pairs
 from tastemap.operators.similarity import corated_pairs, pair_statistics
 from tastemap.operators.skew import grid_join, key_counts
+from tastemap.session import stage_table
 
 MODES = ("upper", "symmetric")
 
@@ -50,16 +51,42 @@ def neighbour_weights(
 ) -> DataFrame:
     """``user_id, neighbour_id, weight`` with a non-zero weight, for the given users.
 
-    In ``upper`` mode the neighbour's ID sorts after the user's; in
-    ``symmetric`` mode it may sort on either side. The weight of a pair does
-    not depend on which user is first.
+    In ``upper`` mode the neighbour's ID sorts after the user's, so only
+    pairs whose smaller ID is a scored user are formed. In ``symmetric`` mode
+    each unordered pair with at least one scored user is formed once (with
+    ``a < b``) and then listed under each of its scored users, so a pair of
+    two scored users is not computed twice.
     """
-    pairs = corated_pairs(lookup, left_users=users, order=_order(mode), degrees=degrees)
-    return (
-        pair_statistics(pairs)
-        .filter(F.col("weight") != 0)
-        .select(F.col("user_a").alias("user_id"), F.col("user_b").alias("neighbour_id"), "weight")
+    _order(mode)
+    if mode == "upper":
+        pairs = corated_pairs(lookup, left_users=users, order="upper", degrees=degrees)
+        return (
+            pair_statistics(pairs)
+            .filter(F.col("weight") != 0)
+            .select(F.col("user_a").alias("user_id"), F.col("user_b").alias("neighbour_id"), "weight")
+        )
+    if degrees is None:
+        degrees = business_degrees(lookup)
+    scored_users = users.select("user_id").distinct().withColumn("_scored", F.lit(True))
+    flagged = lookup.select("user_id", "business_id", "rating").join(scored_users, "user_id", "left").select(
+        "user_id", "business_id", "rating", F.coalesce(F.col("_scored"), F.lit(False)).alias("_scored")
+    )
+    a = flagged.select(
+        F.col("user_id").alias("user_a"), "business_id", F.col("rating").alias("rating_a"), F.col("_scored").alias("_sa")
+    )
+    b = flagged.select(
+        F.col("user_id").alias("user_b"), "business_id", F.col("rating").alias("rating_b"), F.col("_scored").alias("_sb")
     )
+    extra = (F.col("user_a") < F.col("user_b")) & (F.col("_sa") | F.col("_sb"))
+    pairs = grid_join(a, b, ["business_id"], extra=extra, left_counts=degrees, right_counts=degrees)
+    weighted = pair_statistics(pairs, carry=("_sa", "_sb")).filter(F.col("weight") != 0)
+    forward = weighted.filter(F.col("_sa")).select(
+        F.col("user_a").alias("user_id"), F.col("user_b").alias("neighbour_id"), "weight"
+    )
+    backward = weighted.filter(F.col("_sb")).select(
+        F.col("user_b").alias("user_id"), F.col("user_a").alias("neighbour_id"), "weight"
+    )
+    return forward.unionByName(backward)
 
 
 def neighbour_contributions(
@@ -98,8 +125,11 @@ def score_requests(train: DataFrame, test: DataFrame, mode: str = "upper", unkno
     ``known_user, known_business, n_neighbours, raw, prediction, path``.
     ``raw`` is unclipped, ``prediction`` is clipped to the rating scale, and
     ``path`` says how the pair was predicted (one of :data:`PATHS`).
+
+    The train pair table is written once to the checkpoint folder (a job
+    runs when this is called); everything else stays lazy.
     """
-    pairs = pair_table(train)
+    pairs = stage_table(pair_table(train), "train_pairs")
     return score_pairs(pairs, user_means_from_pairs(pairs), request_pairs(test), mode, unknown_user_mean)
 
 
