@@ -267,10 +267,19 @@ def evaluation_report(spark: SparkSession, data_dir: str, mode: str = "upper") -
 
 
 def symmetric_scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tastemap.operators.neighbourhood import score_pairs
+    from tastemap.session import stage_table
+
     train, test = _train_test(spark, data_dir)
-    upper = predictions(train, test, "upper").withColumnRenamed("prediction", "upper")
-    symmetric = predictions(train, test, "symmetric").withColumnRenamed("prediction", "symmetric")
-    both = upper.join(symmetric, ["user_id", "business_id"], "inner")
+    pairs = stage_table(prof.pair_table(train), "train_pairs")
+    means = prof.user_means_from_pairs(pairs)
+    requests = prof.request_pairs(test)
+
+    def clipped(mode: str) -> DataFrame:
+        scored = score_pairs(pairs, means, requests, mode)
+        return scored.select("user_id", "business_id", F.col("prediction").alias(mode))
+
+    both = clipped("upper").join(clipped("symmetric"), ["user_id", "business_id"], "inner")
     rows = test.select("review_id", "user_id", "business_id", F.col("rating").cast("double").alias("rating")).join(
         both, ["user_id", "business_id"], "inner"
     )

@@ -19,12 +19,17 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemap.functions import double_text
 from tastemap.operators import als as als_ops
-from tastemap.operators.evaluation import absolute_errors, histogram_lines, join_actuals, report
+from tastemap.operators.evaluation import absolute_errors, join_actuals, report
 from tastemap.operators.ids import encode_ratings, from_codes, ordered_codes, to_codes
 from tastemap.operators.neighbourhood import score_pairs
-from tastemap.operators.profiles import pair_table, request_pairs, user_means_from_pairs, user_profiles
+from tastemap.operators.profiles import (
+    business_degrees,
+    pair_table,
+    request_pairs,
+    user_means_from_pairs,
+    user_profiles,
+)
 from tastemap.operators.similarity import corated_pairs, pair_statistics
 from tastemap.sources.export_lines import (
     classify_lines,
@@ -39,11 +44,20 @@ log = logging.getLogger("tastemap")
 
 Logger = Callable[[str], None]
 
-# Train (user, business) pairs from which the neighbourhood job switches to
-# integer codes. Measured locally: at 143 thousand pairs the code tables cost
-# about 5 s more than they save; the co-rated work they shrink grows faster
-# than the pair count.
-COMPACT_ID_ROWS = 2_000_000
+# Co-rated rows (sum over businesses of raters * (raters - 1) / 2) from which
+# the neighbourhood job switches to integer codes. Measured locally: at 7.2
+# million co-rated rows the code tables cost about 5 s more than the narrower
+# join and aggregate save (about 3 s); the saving grows with the co-rated rows,
+# the cost only with the pair table.
+COMPACT_ID_CORATED_ROWS = 20_000_000
+
+
+def corated_row_estimate(pairs: DataFrame) -> int:
+    """Rows the co-rated self-join makes over all users, from the business degrees."""
+    degrees = business_degrees(pairs)
+    d = F.col("n_raters")
+    total = degrees.agg(F.sum(d * (d - F.lit(1)) / F.lit(2)).alias("rows")).collect()[0]["rows"]
+    return int(total or 0)
 
 
 def _materialise(df: DataFrame, path: str) -> DataFrame:
@@ -105,15 +119,15 @@ def user_based_cf_job(
 
     With ``compact_ids`` the pair work runs on long codes that sort like the
     IDs' bytes (see :func:`coded_scores`); the results are the same. The
-    default decides by the size of the train pair table: below
-    :data:`COMPACT_ID_ROWS` pairs the extra code tables cost more than the
-    smaller shuffle saves.
+    default decides by the size of the co-rated work: below
+    :data:`COMPACT_ID_CORATED_ROWS` rows the extra code tables cost more than
+    the narrower shuffle saves.
     """
     start = time.time()
     pairs = _materialise(pair_table(train), f"{out_dir}/train_pairs")
     requests = _materialise(request_pairs(test), f"{out_dir}/requests")
     if compact_ids is None:
-        compact_ids = pairs.count() >= COMPACT_ID_ROWS
+        compact_ids = corated_row_estimate(pairs) >= COMPACT_ID_CORATED_ROWS
     if compact_ids:
         scored = coded_scores(pairs, requests, mode, out_dir)
     else:
@@ -249,8 +263,8 @@ __all__ = [
     "ParsedExport",
     "SimilarityResult",
     "UserCFResult",
-    "double_text",
-    "histogram_lines",
+    "coded_scores",
+    "corated_row_estimate",
     "model_based_cf_job",
     "parse_export",
     "preview",
