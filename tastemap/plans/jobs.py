@@ -197,8 +197,11 @@ def _train_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 
 def neighbour_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    from tastemap.session import stage_table
+
     train, test = _train_test(spark, data_dir)
-    return contributions_of(prof.rating_lookup(train), prof.user_means(train), prof.request_pairs(test), "upper")
+    pairs = stage_table(prof.pair_table(train), "train_pairs")
+    return contributions_of(pairs, prof.user_means_from_pairs(pairs), prof.request_pairs(test), "upper")
 
 
 def user_cf_raw_upper(spark: SparkSession, data_dir: str) -> DataFrame:
