@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.operators import als as als_ops
+from tastemap.operators import evaluation as ev
 from tastemap.operators import profiles as prof
 from tastemap.operators import similarity as sim
-from tastemap.operators import evaluation as ev
 from tastemap.operators.evaluation import report
+from tastemap.operators.ordering import ranked
+from tastemap.operators.quality import dataset_summary as summary_of
 from tastemap.operators.ids import decode_pairs, dense_index, encode_ratings as encode_with, id_dictionary
 from tastemap.operators.neighbourhood import (
     clamp_predictions as clamp_raw,
@@ -26,79 +28,98 @@ from tastemap.operators.neighbourhood import (
     prediction_paths as paths_of,
     predictions,
     raw_predictions,
+    score_pairs,
     score_requests,
 )
 from tastemap.plans import pipelines
-from tastemap.session import work_path
+from tastemap.session import stage_table, work_path
 from tastemap.sources import export_lines as lines_ops
 from tastemap.sources.reviews import LINES_TABLE, TEST_TABLE, TRAIN_TABLE, read_table, table_path, test_ratings, train_ratings
 from tastemap.sources.writers import CSV_SEPARATOR, SPACED_SEPARATOR, read_numbered_lines, write_predictions
+from tastemap.streaming import jobs as stream
+from tastemap.streaming.jobs import StreamPaths
 
 # ---------------------------------------------------------------- profiles
 
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each train user's (business, rating) list, repeats kept, ordered by business then rating."""
     return prof.user_profiles(train_ratings(spark, data_dir))
 
 
 def user_business_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct businesses each train user rated, in byte order."""
     return prof.user_business_sets(train_ratings(spark, data_dir))
 
 
 def business_user_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct train users of each business: the inverted index of the neighbour search."""
     return prof.business_user_sets(train_ratings(spark, data_dir))
 
 
 def rating_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One rating per train (user, business) pair: the largest, with the pair's row count."""
     return prof.rating_lookup(train_ratings(spark, data_dir))
 
 
 def user_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each train user's mean over all their rows: the baseline of every neighbourhood prediction."""
     return prof.user_means(train_ratings(spark, data_dir))
 
 
 def user_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of distinct train users."""
     return prof.user_count(train_ratings(spark, data_dir))
 
 
 def user_pair_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unordered train-user pairs the similarity search considers, n(n-1)/2."""
     return prof.user_pair_count(train_ratings(spark, data_dir))
 
 
 def request_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (user, business) pairs the test rows ask for, with how often each is asked."""
     return prof.request_pairs(test_ratings(spark, data_dir))
 
 
 def union_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bag union of train and test rows tagged with their source: the input of the ID dictionaries."""
     return prof.union_ratings(train_ratings(spark, data_dir), test_ratings(spark, data_dir))
 
 
 def cold_test_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test users without train rows (predicted 0 by the neighbourhood job, dropped by ALS)."""
     return prof.cold_test_users(train_ratings(spark, data_dir), test_ratings(spark, data_dir))
 
 
 def cold_test_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test businesses without train rows (predicted from the user's mean)."""
     return prof.cold_test_businesses(train_ratings(spark, data_dir), test_ratings(spark, data_dir))
 
 
 def test_train_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs rated in train and test; they are still predicted, never looked up."""
     return prof.test_train_overlap(train_ratings(spark, data_dir), test_ratings(spark, data_dir))
 
 
 def duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train pairs rated more than once, with how the repeats differ."""
     return prof.duplicate_pairs(train_ratings(spark, data_dir))
 
 
 def preview_profiles(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
+    """The first n user profiles in byte order of the user ID."""
     return pipelines.preview(user_profiles(spark, data_dir), n, ["user_id"])
 
 
 def approx_user_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of the distinct train users."""
     est = prof.approx_distinct(train_ratings(spark, data_dir), "user_id")
     return est.select(F.col("estimate").alias("n_users_estimate"))
 
 
 def approx_business_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimates of the distinct businesses of train and of test."""
     train = prof.approx_distinct(train_ratings(spark, data_dir), "business_id").select(
         F.lit("train").alias("source"), F.col("estimate").alias("n_businesses_estimate")
     )
@@ -109,8 +130,7 @@ def approx_business_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tastemap.operators.quality import dataset_summary as summary_of
-
+    """Row, user, business and pair counts per table, with what the usable-row rule drops."""
     return summary_of(
         read_table(spark, data_dir, TRAIN_TABLE), read_table(spark, data_dir, TEST_TABLE)
     )
@@ -124,36 +144,44 @@ def _lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both users' ratings for every business two users (a < b) share."""
     return sim.corated_pairs(_lookup(spark, data_dir))
 
 
 def shared_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each user pair with a common business, the shared businesses."""
     return sim.shared_items(_lookup(spark, data_dir))
 
 
 def corated_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's mean over the businesses shared with another user, both directions."""
     return sim.corated_means(_lookup(spark, data_dir))
 
 
 def pearson_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson weight and overlap of every user pair sharing a business, zeros included."""
     return sim.pearson_similarity(_lookup(spark, data_dir))
 
 
 def nonzero_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User pairs whose Pearson weight is not zero."""
     return sim.nonzero_weights(sim.pearson_similarity(_lookup(spark, data_dir)))
 
 
 def dense_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight of every unordered pair of train users, 0 where they share nothing."""
     lookup = _lookup(spark, data_dir)
     users = dense_index(lookup.select("user_id"), "user_id")
     return sim.dense_similarity(users, sim.pearson_similarity(lookup))
 
 
 def overlap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workload of the similarity search: users, pairs, overlapping and non-zero pairs."""
     return sim.overlap_summary(_lookup(spark, data_dir))
 
 
 def user_similarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The similarity job: writes profiles and pair statistics, returns the pair table."""
     result = pipelines.user_similarity_job(
         spark, train_ratings(spark, data_dir), work_path(spark, "user_similarity_report")
     )
@@ -166,14 +194,17 @@ def user_similarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_id_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A unique integer code for every user of train and test."""
     return id_dictionary(train_ratings(spark, data_dir), test_ratings(spark, data_dir), "user_id")
 
 
 def business_id_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A unique integer code for every business of train and test."""
     return id_dictionary(train_ratings(spark, data_dir), test_ratings(spark, data_dir), "business_id")
 
 
 def encode_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train rows with integer user and business codes."""
     train, test = train_ratings(spark, data_dir), test_ratings(spark, data_dir)
     users, businesses = als_ops.dictionaries(train, test)
     return encode_with(train, users, businesses).select(
@@ -182,6 +213,7 @@ def encode_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and test rows encoded and decoded again, to show the dictionaries invert."""
     train, test = train_ratings(spark, data_dir), test_ratings(spark, data_dir)
     users, businesses = als_ops.dictionaries(train, test)
     both = prof.union_ratings(train, test)
@@ -197,52 +229,58 @@ def _train_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 
 def neighbour_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tastemap.session import stage_table
-
+    """Per requested pair, each upper neighbour's weight and rating deviation."""
     train, test = _train_test(spark, data_dir)
     pairs = stage_table(prof.pair_table(train), "train_pairs")
     return contributions_of(pairs, prof.user_means_from_pairs(pairs), prof.request_pairs(test), "upper")
 
 
 def user_cf_raw_upper(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unclipped neighbourhood predictions with neighbours sorting after the user."""
     return raw_predictions(*_train_test(spark, data_dir), mode="upper")
 
 
 def user_cf_raw_symmetric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unclipped neighbourhood predictions with neighbours on both sides of the user."""
     return raw_predictions(*_train_test(spark, data_dir), mode="symmetric")
 
 
 def cold_start_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested pairs without a usable neighbour, with the reason and fallback value."""
     return fallback_of(score_requests(*_train_test(spark, data_dir), mode="upper"))
 
 
 def clamp_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw and clipped predictions side by side, with whether clipping changed the value."""
     return clamp_raw(user_cf_raw_upper(spark, data_dir))
 
 
 def prediction_paths(spark: SparkSession, data_dir: str, mode: str = "upper") -> DataFrame:
+    """Pairs and test rows per prediction path (unknown user or business, no neighbour, neighbours)."""
     return paths_of(score_requests(*_train_test(spark, data_dir), mode=mode))
 
 
 def sort_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tastemap.operators.ordering import ranked
-
+    """Clipped predictions with their 1-based position in (user, business) byte order."""
     return ranked(predictions(*_train_test(spark, data_dir), mode="upper"), ["user_id", "business_id"])
 
 
 def user_based_cf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The neighbourhood job (upper rule): writes predictions and reports; returns the predictions."""
     train, test = _train_test(spark, data_dir)
     result = pipelines.user_based_cf_job(spark, train, test, work_path(spark, "user_based_cf"), "upper")
     return result.predictions
 
 
 def user_based_cf_symmetric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The neighbourhood job with neighbours on both sides of the user."""
     train, test = _train_test(spark, data_dir)
     result = pipelines.user_based_cf_job(spark, train, test, work_path(spark, "user_based_cf_symmetric"), "symmetric")
     return result.predictions
 
 
 def join_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test row with the neighbourhood prediction of its pair."""
     train, test = _train_test(spark, data_dir)
     return ev.join_actuals(test, predictions(train, test, "upper"))
 
@@ -253,26 +291,28 @@ def _scored_rows(spark: SparkSession, data_dir: str, mode: str = "upper") -> Dat
 
 
 def absolute_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Absolute error of the neighbourhood prediction for each test row."""
     return _scored_rows(spark, data_dir).select("review_id", "user_id", "business_id", "error")
 
 
 def error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows per whole-star absolute-error bucket 0..4 of the neighbourhood job."""
     return ev.error_histogram(_scored_rows(spark, data_dir))
 
 
 def rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count, MSE and RMSE of the neighbourhood job over all test rows."""
     return ev.rmse(_scored_rows(spark, data_dir))
 
 
 def evaluation_report(spark: SparkSession, data_dir: str, mode: str = "upper") -> DataFrame:
+    """One-row accuracy summary: bucket counts, overflow, MSE and RMSE."""
     one = report(_scored_rows(spark, data_dir, mode))
     return one.select(F.lit(mode).alias("mode"), "n", "b0", "b1", "b2", "b3", "b4", "over5", "mse", "rmse")
 
 
 def symmetric_scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tastemap.operators.neighbourhood import score_pairs
-    from tastemap.session import stage_table
-
+    """Each test row with both neighbour rules' predictions and errors."""
     train, test = _train_test(spark, data_dir)
     pairs = stage_table(prof.pair_table(train), "train_pairs")
     means = prof.user_means_from_pairs(pairs)
@@ -299,10 +339,12 @@ def symmetric_scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_predictions(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Any n rows of the neighbourhood predictions."""
     return pipelines.preview(predictions(*_train_test(spark, data_dir), mode="upper"), n)
 
 
 def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The neighbourhood job's text report: five bucket lines, RMSE and the pair count."""
     train, test = _train_test(spark, data_dir)
     result = pipelines.user_based_cf_job(spark, train, test, work_path(spark, "report_lines"), "upper")
     return pipelines.text_lines(spark, result.lines)
@@ -320,11 +362,13 @@ def _als_parts(spark: SparkSession, data_dir: str):
 
 
 def als_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank-3 ALS factors of every train user and business."""
     _, _, users, businesses, model = _als_parts(spark, data_dir)
     return als_ops.factor_table(model, users, businesses)
 
 
 def als_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ALS predictions (factor dot products) for the warm test pairs."""
     _, test, users, businesses, model = _als_parts(spark, data_dir)
     return als_ops.als_predict(model, test, users, businesses)
 
@@ -335,29 +379,35 @@ def _als_scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def als_scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warm test rows with their ALS prediction and absolute error."""
     return _als_scored(spark, data_dir)
 
 
 def als_error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warm test rows per whole-star absolute-error bucket of the ALS model."""
     return ev.error_histogram(_als_scored(spark, data_dir))
 
 
 def als_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count, MSE and RMSE of the ALS model over the warm test rows."""
     return ev.rmse(_als_scored(spark, data_dir))
 
 
 def model_based_cf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The factorisation job: writes predictions and reports; returns the predictions."""
     train, test = _train_test(spark, data_dir)
     return pipelines.model_based_cf_job(spark, train, test, work_path(spark, "model_based_cf")).predictions
 
 
 def als_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The factorisation job's text report: five bucket lines and the RMSE to three decimals."""
     train, test = _train_test(spark, data_dir)
     result = pipelines.model_based_cf_job(spark, train, test, work_path(spark, "als_report_lines"))
     return pipelines.text_lines(spark, result.lines)
 
 
 def model_comparison_common_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RMSE of both models over exactly the same warm test rows."""
     train, test, users, businesses, model = _als_parts(spark, data_dir)
     warm = als_ops.als_predict(model, test, users, businesses).withColumnRenamed("prediction", "p_als")
     neighbourhood = predictions(train, test, "upper").withColumnRenamed("prediction", "p_cf")
@@ -379,29 +429,35 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_header_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw export lines without their file's header, wherever it repeats."""
     return lines_ops.drop_header_lines(_lines(spark, data_dir))
 
 
 def drop_marked_lines(spark: SparkSession, data_dir: str, marker: str = lines_ops.HEADER_MARKER) -> DataFrame:
+    """Raw export lines that do not contain the marker text."""
     return lines_ops.drop_marked_lines(_lines(spark, data_dir), marker)
 
 
 def read_ratings_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings parsed from the raw lines; any malformed data line fails the job."""
     return lines_ops.read_ratings_strict(_lines(spark, data_dir))
 
 
 def read_ratings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings parsed from the good raw lines; bad lines are written to a quarantine table."""
     parsed = pipelines.parse_export(spark, _lines(spark, data_dir), work_path(spark, "read_ratings_quarantine"))
     return parsed.good
 
 
 def user_based_cf_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The neighbourhood job run on ratings parsed from the raw export lines."""
     out = work_path(spark, "user_based_cf_from_files")
     parsed = pipelines.parse_export(spark, _lines(spark, data_dir), f"{out}/parsed")
     return pipelines.user_based_cf_job(spark, parsed.train, parsed.test, f"{out}/job", "upper").predictions
 
 
 def model_based_cf_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The factorisation job run on ratings parsed from the raw export lines."""
     out = work_path(spark, "model_based_cf_from_files")
     parsed = pipelines.parse_export(spark, _lines(spark, data_dir), f"{out}/parsed")
     return pipelines.model_based_cf_job(spark, parsed.train, parsed.test, f"{out}/job").predictions
@@ -415,11 +471,13 @@ def _stand_in_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_predictions_spaced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes 'user, business, prediction' lines sorted by user and business; returns them numbered."""
     path = write_predictions(_stand_in_predictions(spark, data_dir), work_path(spark, "predictions_spaced"), SPACED_SEPARATOR)
     return read_numbered_lines(spark, path)
 
 
 def write_predictions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes 'user,business,prediction' lines sorted by user and business; returns them numbered."""
     path = write_predictions(_stand_in_predictions(spark, data_dir), work_path(spark, "predictions_csv"), CSV_SEPARATOR)
     return read_numbered_lines(spark, path)
 
@@ -428,47 +486,40 @@ def write_predictions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream_paths(spark: SparkSession, name: str):
-    from tastemap.streaming.jobs import StreamPaths
-
     root = work_path(spark, name)
     return StreamPaths(f"{root}/output", f"{root}/checkpoints")
 
 
 def stream_ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tastemap.streaming import jobs as stream
-
+    """Streams the raw lines into a ratings table and a quarantine; returns the ratings."""
     paths = _stream_paths(spark, "stream_ingest_ratings")
     stream.ingest_export_lines(spark, table_path(data_dir, LINES_TABLE), paths)
     return stream.ingested_ratings(spark, paths)
 
 
 def stream_user_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tastemap.streaming import jobs as stream
-
+    """Keeps per-user means current from streamed train rows; returns the current means."""
     paths = _stream_paths(spark, "stream_user_means")
     stream.maintain_user_means(spark, table_path(data_dir, TRAIN_TABLE), paths)
     return stream.current_user_means(spark, paths)
 
 
 def stream_rating_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tastemap.streaming import jobs as stream
-
+    """Upserts the per-pair lookup from streamed train rows; returns the current lookup."""
     paths = _stream_paths(spark, "stream_rating_lookup")
     stream.maintain_rating_lookup(spark, table_path(data_dir, TRAIN_TABLE), paths)
     return stream.current_rating_lookup(spark, paths)
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tastemap.streaming import jobs as stream
-
+    """Scores streamed test rows against the train neighbourhood; returns the scored rows."""
     paths = _stream_paths(spark, "stream_score_requests")
     stream.score_test_stream(spark, train_ratings(spark, data_dir), table_path(data_dir, TEST_TABLE), paths)
     return stream.scored_test_rows(spark, paths)
 
 
 def stream_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tastemap.streaming import jobs as stream
-
+    """Running accuracy of streamed test rows; returns the final totals."""
     paths = _stream_paths(spark, "stream_error_metrics")
     stream.score_test_stream(spark, train_ratings(spark, data_dir), table_path(data_dir, TEST_TABLE), paths)
     return stream.running_metrics(spark, paths)

@@ -13,6 +13,7 @@ from __future__ import annotations
 import logging
 import math
 import time
+from decimal import ROUND_HALF_UP, Decimal
 from dataclasses import dataclass
 from typing import Callable
 
@@ -26,6 +27,7 @@ from tastemap.operators.neighbourhood import score_pairs
 from tastemap.operators.profiles import (
     business_degrees,
     pair_table,
+    rating_lookup,
     request_pairs,
     user_means_from_pairs,
     user_profiles,
@@ -163,8 +165,6 @@ class ModelCFResult:
 
 def round_half_up(value: float, digits: int = 3) -> str:
     """Fixed-point text with ``digits`` decimals, halves rounded up."""
-    from decimal import ROUND_HALF_UP, Decimal
-
     quantum = Decimal(1).scaleb(-digits)
     return str(Decimal(repr(float(value))).quantize(quantum, rounding=ROUND_HALF_UP))
 
@@ -213,8 +213,6 @@ def user_similarity_job(
     emit: Logger = log.info,
 ) -> SimilarityResult:
     """Write user profiles and the pair statistics table, report user count and time."""
-    from tastemap.operators.profiles import rating_lookup
-
     start = time.time()
     profiles = _materialise(user_profiles(train), f"{out_dir}/profiles")
     n_users = profiles.count()
