@@ -22,7 +22,7 @@ with a join on ``file`` against the lines numbered 1, one row per file.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # A finite decimal number: optional sign, digits with optional fraction (or a
@@ -177,3 +177,47 @@ def line_counts(classified_all: DataFrame, lines: DataFrame) -> DataFrame:
         F.max("_n_body").alias("_n_body"), F.max("_n_all").alias("_n_all"),
     )
     return merged.select("n_good", "n_quarantined", (F.col("_n_all") - F.col("_n_body")).alias("n_header"))
+
+
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """Raw CSV export files under ``path`` as ``line_id, file, line_no, line``.
+
+    Lines are split on ``\\n`` only, so a trailing carriage return stays part
+    of the line, as the parser expects. Like Hadoop's line reader, Spark drops
+    a UTF-8 byte-order mark at the very start of a file; a mark anywhere else
+    stays. ``file`` is
+    the file name, ``line_no`` counts from 1 in each file and ``line_id``
+    numbers all lines in (file name, position) order. Each input split is
+    read in order by one task, so a split's lines carry consecutive ids; a
+    line's number is the count of lines in the file's earlier splits plus its
+    place in its own split. Only the per-split counts (one row per split) go
+    through windows.
+    """
+    raw = (
+        spark.read.option("lineSep", "\n")
+        .text(path)
+        .select(
+            F.col("value").alias("line"),
+            F.col("_metadata.file_name").alias("file"),
+            F.col("_metadata.file_block_start").alias("_start"),
+            F.monotonically_increasing_id().alias("_mid"),
+        )
+    )
+    splits = raw.groupBy("file", "_start").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    earlier = Window.unboundedPreceding, -1
+    in_file = Window.partitionBy("file").orderBy("_start").rowsBetween(*earlier)
+    overall = Window.orderBy("file", "_start").rowsBetween(*earlier)
+    offsets = splits.select(
+        "file",
+        "_start",
+        "_first",
+        F.coalesce(F.sum("_n").over(in_file), F.lit(0)).alias("_in_file"),
+        F.coalesce(F.sum("_n").over(overall), F.lit(0)).alias("_overall"),
+    )
+    position = F.col("_mid") - F.col("_first")
+    return raw.join(offsets, ["file", "_start"], "inner").select(
+        (F.col("_overall") + position).cast("bigint").alias("line_id"),
+        "file",
+        (F.col("_in_file") + position + 1).cast("bigint").alias("line_no"),
+        "line",
+    )

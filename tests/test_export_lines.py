@@ -1,5 +1,7 @@
 """Parsing raw export lines: headers, field counts, numbers, strict failure."""
 
+import os
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -104,3 +106,28 @@ def test_strict_read_of_clean_lines(spark):
     ]
     rows = el.read_ratings_strict(lines_df(spark, clean)).orderBy(F.col("user_id")).collect()
     assert [(r[1], r[2], r[3]) for r in rows] == [("a", "x", 4.0), ("a", "x", 4.0), ("b", "y", 2.0)]
+
+
+def test_reading_csv_export_files(spark, scratch):
+    # Made-up export files: a BOM header, a carriage return, a repeated header.
+    files = {
+        "train_review_0.csv": "\ufeffuser_id,business_id,stars\na,x,4.0\r\nuser_id,business_id,stars\nb,x,2\n",
+        "test_review_0.csv": "user_id,business_id,stars\na,y,5.0\n\nc,x,four\n",
+    }
+    folder = os.path.join(scratch, "export")
+    os.makedirs(folder)
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    lines = el.read_export_files(spark, folder)
+    got = sorted((r["file"], r["line_no"], r["line"]) for r in lines.collect())
+    # The reader drops a byte-order mark at the very start of a file.
+    expected = sorted(
+        (name, i + 1, text.removeprefix("\ufeff") if i == 0 else text)
+        for name, body in files.items()
+        for i, text in enumerate(body.split("\n")[:-1])
+    )
+    assert got == expected
+    assert sorted(r["line_id"] for r in lines.collect()) == list(range(len(expected)))
+    good = {(r["user_id"], r["business_id"], r["rating"]) for r in el.good_lines(el.classify_lines(lines)).collect()}
+    assert good == {("a", "x", 4.0), ("b", "x", 2.0), ("a", "y", 5.0)}
