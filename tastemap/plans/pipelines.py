@@ -1,8 +1,8 @@
 """The end-to-end jobs: neighbourhood CF, factorisation CF, similarity report.
 
 Each job reads rating tables, writes its outputs into a folder it is given
-(which must not exist yet), logs a text report, and returns DataFrames over
-what it wrote. Intermediate results used more than once are written as
+(which must not exist yet), prints a text report (or hands each line to the
+``emit`` function it is given), and returns DataFrames over what it wrote. Intermediate results used more than once are written as
 Parquet in the job folder and read back, which cuts the lineage (a lost
 executor recomputes from the written table, not from the raw input) and
 keeps every later step from recomputing the join-heavy part.
@@ -10,7 +10,6 @@ keeps every later step from recomputing the join-heavy part.
 
 from __future__ import annotations
 
-import logging
 import math
 import time
 from decimal import ROUND_HALF_UP, Decimal
@@ -42,8 +41,6 @@ from tastemap.sources.export_lines import (
 )
 from tastemap.sources.writers import CSV_SEPARATOR, SPACED_SEPARATOR, write_predictions
 
-log = logging.getLogger("tastemap")
-
 Logger = Callable[[str], None]
 
 # Co-rated rows (sum over businesses of raters * (raters - 1) / 2) from which
@@ -114,7 +111,7 @@ def user_based_cf_job(
     test: DataFrame,
     out_dir: str,
     mode: str = "upper",
-    emit: Logger = log.info,
+    emit: Logger = print,
     compact_ids: bool | None = None,
 ) -> UserCFResult:
     """Predict every test pair from similar users, write the file, report errors.
@@ -174,7 +171,7 @@ def model_based_cf_job(
     train: DataFrame,
     test: DataFrame,
     out_dir: str,
-    emit: Logger = log.info,
+    emit: Logger = print,
     seed: int = als_ops.SEED,
 ) -> ModelCFResult:
     """Encode IDs, fit ALS, predict warm test pairs, write the file, report errors."""
@@ -210,7 +207,7 @@ def user_similarity_job(
     spark: SparkSession,
     train: DataFrame,
     out_dir: str,
-    emit: Logger = log.info,
+    emit: Logger = print,
 ) -> SimilarityResult:
     """Write user profiles and the pair statistics table, report user count and time."""
     start = time.time()
@@ -232,7 +229,7 @@ class ParsedExport:
     counts: dict
 
 
-def parse_export(spark: SparkSession, lines: DataFrame, out_dir: str, emit: Logger = log.info) -> ParsedExport:
+def parse_export(spark: SparkSession, lines: DataFrame, out_dir: str, emit: Logger = print) -> ParsedExport:
     """Classify raw export lines once, write good rows and the quarantine, report counts."""
     classified = _materialise(classify_lines(lines), f"{out_dir}/classified_lines")
     good = good_lines(classified)
