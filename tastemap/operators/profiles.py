@@ -106,23 +106,21 @@ def union_ratings(train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def cold_test_users(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Test users with no train row, with their test row counts."""
+    """Test users with no train row, with their test row counts.
+
+    Test rows are counted per user first (combined map-side), so the
+    anti-join sees one row per user however many rows a heavy user has.
+    """
     known = train.select("user_id").distinct()
-    return (
-        test.join(known, "user_id", "left_anti")
-        .groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("n_test_rows"))
-    )
+    counted = test.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_test_rows"))
+    return counted.join(known, "user_id", "left_anti")
 
 
 def cold_test_businesses(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Test businesses with no train row, with their test row counts."""
+    """Test businesses with no train row, with their test row counts (counted before the anti-join)."""
     known = train.select("business_id").distinct()
-    return (
-        test.join(known, "business_id", "left_anti")
-        .groupBy("business_id")
-        .agg(F.count(F.lit(1)).alias("n_test_rows"))
-    )
+    counted = test.groupBy("business_id").agg(F.count(F.lit(1)).alias("n_test_rows"))
+    return counted.join(known, "business_id", "left_anti")
 
 
 def test_train_overlap(train: DataFrame, test: DataFrame) -> DataFrame:
