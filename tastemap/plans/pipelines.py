@@ -26,7 +26,6 @@ from tastemap.operators.neighbourhood import score_pairs
 from tastemap.operators.profiles import (
     business_degrees,
     pair_table,
-    rating_lookup,
     request_pairs,
     user_means_from_pairs,
     user_profiles,
@@ -213,7 +212,8 @@ def user_similarity_job(
     start = time.time()
     profiles = _materialise(user_profiles(train), f"{out_dir}/profiles")
     n_users = profiles.count()
-    stats = _materialise(pair_statistics(corated_pairs(rating_lookup(train))), f"{out_dir}/pair_statistics")
+    pairs = _materialise(pair_table(train), f"{out_dir}/train_pairs")
+    stats = _materialise(pair_statistics(corated_pairs(pairs)), f"{out_dir}/pair_statistics")
     seconds = int(round(time.time() - start))
     emit(f"Number of users: {n_users}")
     emit(f"The total execution time taken is {seconds} sec.")
