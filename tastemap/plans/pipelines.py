@@ -58,6 +58,23 @@ def corated_row_estimate(pairs: DataFrame) -> int:
     return int(total or 0)
 
 
+# Text report formats of the jobs: error buckets, RMSE (neighbourhood job),
+# user-pair count, RMSE to three decimals (factorisation job), user count,
+# elapsed time and raw-line counts.
+BUCKET_LINE = ">={k} and <{k1}: {n}"
+RMSE_LINE = "RMSE = {value}"
+PAIR_COUNT_LINE = "Count is {n}"
+ALS_RMSE_LINE = "Mean Squared Error = {value}"
+USER_COUNT_LINE = "Users: {n}"
+ELAPSED_LINE = "Elapsed: {seconds} s"
+LINE_COUNTS_LINE = "good lines: {n_good}, quarantined: {n_quarantined}, headers: {n_header}"
+
+
+def bucket_lines(figures: dict) -> list[str]:
+    """The five error-bucket lines of a report row (``b0`` .. ``b4``)."""
+    return [BUCKET_LINE.format(k=k, k1=k + 1, n=figures[f"b{k}"]) for k in range(5)]
+
+
 def _materialise(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -137,13 +154,13 @@ def user_based_cf_job(
     rows = absolute_errors(join_actuals(test, predictions))
     figures = report(rows).collect()[0].asDict()
     n_pairs = n_users * (n_users - 1) // 2
-    lines = [f">={k} and <{k + 1}: {figures[f'b{k}']}" for k in range(5)]
-    lines.append(f"RMSE = {shortest_text(figures['rmse'])}")
-    lines.append(f"Count is {n_pairs}")
+    lines = bucket_lines(figures)
+    lines.append(RMSE_LINE.format(value=shortest_text(figures["rmse"])))
+    lines.append(PAIR_COUNT_LINE.format(n=n_pairs))
     seconds = int(round(time.time() - start))
     for line in lines:
         emit(line)
-    emit(f"The total execution time taken is {seconds} sec.")
+    emit(ELAPSED_LINE.format(seconds=seconds))
     figures["n_pairs"] = n_pairs
     return UserCFResult(predictions, scored_pairs, rows, figures, lines, prediction_path, seconds)
 
@@ -185,9 +202,9 @@ def model_based_cf_job(
     prediction_path = write_predictions(predictions, f"{out_dir}/predictions", SPACED_SEPARATOR)
     rows = absolute_errors(join_actuals(test, predictions))
     figures = report(rows).collect()[0].asDict()
-    lines = [f">={k} and <{k + 1}: {figures[f'b{k}']}" for k in range(5)]
+    lines = bucket_lines(figures)
     rmse_text = "null" if figures["rmse"] is None or math.isnan(figures["rmse"]) else round_half_up(figures["rmse"])
-    lines.append(f"Mean Squared Error = {rmse_text}")
+    lines.append(ALS_RMSE_LINE.format(value=rmse_text))
     seconds = int(round(time.time() - start))
     for line in lines:
         emit(line)
@@ -215,8 +232,8 @@ def user_similarity_job(
     pairs = _materialise(pair_table(train), f"{out_dir}/train_pairs")
     stats = _materialise(pair_statistics(corated_pairs(pairs)), f"{out_dir}/pair_statistics")
     seconds = int(round(time.time() - start))
-    emit(f"Number of users: {n_users}")
-    emit(f"The total execution time taken is {seconds} sec.")
+    emit(USER_COUNT_LINE.format(n=n_users))
+    emit(ELAPSED_LINE.format(seconds=seconds))
     return SimilarityResult(stats, profiles, n_users, seconds)
 
 
@@ -236,7 +253,7 @@ def parse_export(spark: SparkSession, lines: DataFrame, out_dir: str, emit: Logg
     quarantine = quarantined_lines(classified)
     quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     counts = line_counts(classified, lines).collect()[0].asDict()
-    emit(f"good lines: {counts['n_good']}, quarantined: {counts['n_quarantined']}, headers: {counts['n_header']}")
+    emit(LINE_COUNTS_LINE.format(**counts))
     train, test = ratings_from_good_lines(good)
     return ParsedExport(train, test, good, spark.read.parquet(f"{out_dir}/quarantine"), counts)
 

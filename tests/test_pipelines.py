@@ -28,7 +28,7 @@ def test_neighbourhood_job_report_and_file(spark, scratch):
     assert result.lines[:5] == [">=0 and <1: 3", ">=1 and <2: 0", ">=2 and <3: 2", ">=3 and <4: 0", ">=4 and <5: 0"]
     assert result.lines[5].startswith("RMSE = 2.43907")
     assert result.lines[6] == "Count is 10"
-    assert emitted[-1].startswith("The total execution time taken is ")
+    assert emitted[-1].startswith("Elapsed: ")
     lines = [r["line"] for r in read_numbered_lines(spark, result.prediction_path).orderBy("line_no").collect()]
     assert lines[0] == "u1,b4,5.0"
     assert lines[-1] == "u9,b1,0.0"
