@@ -1,5 +1,6 @@
 """Spark predictions equal a plain-Python version on random tables with odd rows."""
 
+import os
 import random
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from brute_force import predict
 from fixtures import heldout_df, train_df
 from tastemap.operators.neighbourhood import predictions
+from tastemap.sources.reviews import test_ratings, train_ratings
 
 
 def random_tables(seed: int):
@@ -31,3 +33,16 @@ def test_predictions_match_brute_force(spark, seed, mode):
     assert got.keys() == expected.keys()
     for key in got:
         assert got[key] == pytest.approx(expected[key], abs=1e-9), key
+
+
+@pytest.mark.parametrize("mode", ["upper", "symmetric"])
+def test_partitioning_changes_no_prediction(spark, data_root, mode):
+    data_dir = os.path.join(data_root, "sf0.001")
+    train, test = train_ratings(spark, data_dir), test_ratings(spark, data_dir)
+    one = {(r[0], r[1]): r[2] for r in predictions(train.coalesce(1), test.coalesce(1), mode).collect()}
+    many = predictions(train.repartition(7, "business_id"), test.repartition(5), mode).collect()
+    many = {(r[0], r[1]): r[2] for r in many}
+    assert one.keys() == many.keys()
+    # Weighted sums over neighbours may add in another order: equal up to rounding.
+    for key in one:
+        assert one[key] == pytest.approx(many[key], abs=1e-12), key
