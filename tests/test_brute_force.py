@@ -8,7 +8,7 @@ import pytest
 from brute_force import predict
 from fixtures import heldout_df, train_df
 from tastemap.operators.neighbourhood import predictions
-from tastemap.sources.reviews import test_ratings, train_ratings
+from tastemap.sources import reviews
 
 
 def random_tables(seed: int):
@@ -38,7 +38,7 @@ def test_predictions_match_brute_force(spark, seed, mode):
 @pytest.mark.parametrize("mode", ["upper", "symmetric"])
 def test_partitioning_changes_no_prediction(spark, data_root, mode):
     data_dir = os.path.join(data_root, "sf0.001")
-    train, test = train_ratings(spark, data_dir), test_ratings(spark, data_dir)
+    train, test = reviews.train_ratings(spark, data_dir), reviews.test_ratings(spark, data_dir)
     one = {(r[0], r[1]): r[2] for r in predictions(train.coalesce(1), test.coalesce(1), mode).collect()}
     many = predictions(train.repartition(7, "business_id"), test.repartition(5), mode).collect()
     many = {(r[0], r[1]): r[2] for r in many}
