@@ -7,13 +7,21 @@ single space, so each distinct word needs the tokenizer only once.
 from __future__ import annotations
 
 import functools
+import os
 import re
 
 import numpy as np
 from tokenizers import Tokenizer
 
+# Spark runs one task on each core, so the library's own threads would only compete.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+
 # Words remembered by one Python worker before the memo starts afresh.
-MAX_WORDS = 500_000
+MAX_WORDS = 700_000
+# New words that the tokenizer gets at once.
+ENCODED_TOGETHER = 1000
+# Stands for a space in byte-level vocabularies.
+SPACE_LETTER = "\u0120"
 
 # A space behind a white-space character belongs to a longer run of white space.
 _RUN = re.compile(r"\s ")
@@ -56,25 +64,45 @@ class WordMemo:
 
     def __init__(self, path: str, max_words: int = MAX_WORDS):
         self.tokenizer, self.max_words = load_tokenizer(path), max_words
+        names = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size(with_added_tokens=True))]
+        self.opens_word = np.array([name.startswith(SPACE_LETTER) for name in names])
         self._start_afresh()
 
     def _start_afresh(self) -> None:
         self.noted: list[str] = []
         self.alone, self.spaced = _Indexes("", self.noted), _Indexes(" ", self.noted)
-        self.ids = np.empty(1 << 16, np.uint32)
-        self.ends = np.zeros(1, np.int64)
+        self.ids = np.empty(0, np.uint32)
+        self.begins, self.sizes = np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self) -> None:
-        known = len(self.ends) - 1
-        if known == len(self.noted):
+        known = len(self.sizes)
+        new = self.noted[known:]
+        if not new:
             return
-        found = [x.ids for x in self.tokenizer.encode_batch_fast(self.noted[known:], add_special_tokens=False)]
-        self.noted[known:] = [""] * len(found)
-        ends = self.ends[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
-        if ends[-1] > len(self.ids):
-            self.ids = np.concatenate([self.ids[: self.ends[-1]], np.empty(int(ends[-1]) * 2 - int(self.ends[-1]), np.uint32)])
-        self.ids[self.ends[-1] : ends[-1]] = np.fromiter((i for x in found for i in x), np.uint32, int(ends[-1] - self.ends[-1]))
-        self.ends = np.concatenate([self.ends, ends])
+        self.noted[known:] = [""] * len(new)
+        # Words behind one space can share one text: the tokens that open with the space tell them apart.
+        together = [i for i, word in enumerate(new) if word.rfind(" ") == 0 and not word[-1].isspace()] if self.opens_word.any() else []
+        sizes, order, found = np.zeros(len(new), np.int64), [], []
+        for begin in range(0, len(together), ENCODED_TOGETHER):
+            some = together[begin : begin + ENCODED_TOGETHER]
+            (ids,) = self._encode(["".join(new[i] for i in some)])
+            sizes[some] = np.diff(np.flatnonzero(self.opens_word[ids]), append=len(ids))
+            found.append(ids)
+        order += together
+        rest = sorted(set(range(len(new))).difference(together))
+        for begin in range(0, len(rest), ENCODED_TOGETHER):
+            some = rest[begin : begin + ENCODED_TOGETHER]
+            ids = self._encode([new[i] for i in some])
+            sizes[some] = [len(x) for x in ids]
+            found += ids
+        order += rest
+        begins = np.empty(len(new), np.int64)
+        begins[order] = len(self.ids) + np.cumsum(sizes[order]) - sizes[order]
+        self.ids = np.concatenate([self.ids, *found])
+        self.begins, self.sizes = np.concatenate([self.begins, begins]), np.concatenate([self.sizes, sizes])
 
     def encode(self, parts: list[tuple[list[str], list[str]]]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all parts in a row, and how many each part has.
@@ -91,8 +119,7 @@ class WordMemo:
         if not parts:
             return np.empty(0, np.uint32), np.empty(0, np.int64)
         words = np.concatenate(indexes)
-        begins = self.ends[words]
-        sizes = self.ends[words + 1] - begins
+        begins, sizes = self.begins[words], self.sizes[words]
         ends = np.cumsum(sizes)
         total = int(ends[-1]) if len(ends) else 0
         ids = self.ids[np.repeat(begins - (ends - sizes), sizes) + np.arange(total)]
