@@ -50,13 +50,17 @@ def double_text(value: Column) -> Column:
     return value.cast("double").cast("string")
 
 
-def pearson_from_sums(n: Column, sx: Column, sy: Column, sxx: Column, syy: Column, sxy: Column) -> Column:
-    """Pearson correlation from a group's count and five sums; 0 for a zero variance.
+# Share of its two terms below which a covariance is rounding and counts as zero.
+COVARIANCE_ROUNDING = 1e-13
+
+
+def pearson_from_sums(n: Column, sx: Column, sy: Column, sxx: Column, syy: Column, sxy: Column, constant: Column) -> Column:
+    """Pearson correlation from a group's count and five sums; 0 if ``constant``: one side never varies.
 
     With c = n*sxy - sx*sy and va, vb the same for x and y, the correlation
     with each mean taken over the group is c / sqrt(va * vb). For ratings on a
-    half-star grid every term is exact in double precision, so whether the
-    weight is zero does not depend on summation order. The result is kept in
+    half-star grid every term is exact in double precision; for other ratings
+    a covariance within rounding of zero is taken as zero. The result is kept in
     [-1, 1] against rounding of the square root.
     """
     cov = n * sxy - sx * sy
@@ -64,4 +68,6 @@ def pearson_from_sums(n: Column, sx: Column, sy: Column, sxx: Column, syy: Colum
     vb = n * syy - sy * sy
     raw = cov / F.sqrt(va * vb)
     bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw))
-    return F.when((va > 0) & (vb > 0) & (cov != 0), bounded).otherwise(F.lit(0.0))
+    varies = ~constant & (va > 0) & (vb > 0)
+    related = F.abs(cov) > COVARIANCE_ROUNDING * (F.abs(n * sxy) + F.abs(sx * sy))
+    return F.when(varies & related, bounded).otherwise(F.lit(0.0))

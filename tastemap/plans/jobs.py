@@ -168,6 +168,16 @@ def nonzero_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return sim.nonzero_weights(sim.pearson_similarity(_lookup(spark, data_dir)))
 
 
+def top_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's ten strongest neighbours."""
+    return sim.top_neighbours(sim.pearson_similarity(_lookup(spark, data_dir)))
+
+
+def similarity_weight_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User pairs sharing a business by tenth of the weight range."""
+    return sim.weight_histogram(sim.pearson_similarity(_lookup(spark, data_dir)))
+
+
 def dense_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight of every unordered pair of train users, 0 where they share nothing."""
     lookup = _lookup(spark, data_dir)
@@ -439,8 +449,8 @@ def drop_marked_lines(spark: SparkSession, data_dir: str, marker: str = lines_op
 
 
 def read_ratings_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ratings parsed from the raw lines; any malformed data line fails the job."""
-    return lines_ops.read_ratings_strict(_lines(spark, data_dir))
+    """Ratings parsed from the checked export lines; any malformed data line fails the job."""
+    return lines_ops.read_ratings_strict(read_table(spark, data_dir, "clean_lines"))
 
 
 def read_ratings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,14 +17,12 @@ from dataclasses import dataclass
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tastemap.operators import als as als_ops
 from tastemap.operators.evaluation import absolute_errors, join_actuals, report
 from tastemap.operators.ids import encode_ratings, from_codes, ordered_codes, to_codes
 from tastemap.operators.neighbourhood import score_pairs
 from tastemap.operators.profiles import (
-    business_degrees,
     pair_table,
     request_pairs,
     user_means_from_pairs,
@@ -42,22 +40,6 @@ from tastemap.sources.writers import CSV_SEPARATOR, SPACED_SEPARATOR, write_pred
 
 Logger = Callable[[str], None]
 
-# Co-rated rows (sum over businesses of raters * (raters - 1) / 2) from which
-# the neighbourhood job switches to integer codes. Measured locally: at 7.2
-# million co-rated rows the code tables cost about 5 s more than the narrower
-# join and aggregate save (about 3 s); the saving grows with the co-rated rows,
-# the cost only with the pair table.
-COMPACT_ID_CORATED_ROWS = 20_000_000
-
-
-def corated_row_estimate(pairs: DataFrame) -> int:
-    """Rows the co-rated self-join makes over all users, from the business degrees."""
-    degrees = business_degrees(pairs)
-    d = F.col("n_raters")
-    total = degrees.agg(F.sum(d * (d - F.lit(1)) / F.lit(2)).alias("rows")).collect()[0]["rows"]
-    return int(total or 0)
-
-
 # Text report formats of the jobs: error buckets, RMSE (neighbourhood job),
 # user-pair count, RMSE to three decimals (factorisation job), user count,
 # elapsed time and raw-line counts.
@@ -66,6 +48,7 @@ RMSE_LINE = "RMSE = {value}"
 PAIR_COUNT_LINE = "Count is {n}"
 ALS_RMSE_LINE = "Mean Squared Error = {value}"
 USER_COUNT_LINE = "Users: {n}"
+SCORED_ROWS_LINE = "Scored rows: {n}"
 ELAPSED_LINE = "Elapsed: {seconds} s"
 LINE_COUNTS_LINE = "good lines: {n_good}, quarantined: {n_quarantined}, headers: {n_header}"
 
@@ -128,25 +111,16 @@ def user_based_cf_job(
     out_dir: str,
     mode: str = "upper",
     emit: Logger = print,
-    compact_ids: bool | None = None,
 ) -> UserCFResult:
     """Predict every test pair from similar users, write the file, report errors.
 
-    With ``compact_ids`` the pair work runs on long codes that sort like the
-    IDs' bytes (see :func:`coded_scores`); the results are the same. The
-    default decides by the size of the co-rated work: below
-    :data:`COMPACT_ID_CORATED_ROWS` rows the extra code tables cost more than
-    the narrower shuffle saves.
+    The pair work runs on long codes that sort like the IDs' bytes (see
+    :func:`coded_scores`).
     """
     start = time.time()
     pairs = _materialise(pair_table(train), f"{out_dir}/train_pairs")
     requests = _materialise(request_pairs(test), f"{out_dir}/requests")
-    if compact_ids is None:
-        compact_ids = corated_row_estimate(pairs) >= COMPACT_ID_CORATED_ROWS
-    if compact_ids:
-        scored = coded_scores(pairs, requests, mode, out_dir)
-    else:
-        scored = score_pairs(pairs, user_means_from_pairs(pairs), requests, mode)
+    scored = coded_scores(pairs, requests, mode, out_dir)
     scored_pairs = _materialise(scored, f"{out_dir}/scored_pairs")
     n_users = scored_pairs.sparkSession.read.parquet(f"{out_dir}/train_pairs").select("user_id").distinct().count()
     predictions = scored_pairs.select("user_id", "business_id", "prediction")
@@ -160,6 +134,7 @@ def user_based_cf_job(
     seconds = int(round(time.time() - start))
     for line in lines:
         emit(line)
+    emit(SCORED_ROWS_LINE.format(n=figures["n"]))
     emit(ELAPSED_LINE.format(seconds=seconds))
     figures["n_pairs"] = n_pairs
     return UserCFResult(predictions, scored_pairs, rows, figures, lines, prediction_path, seconds)
@@ -276,7 +251,6 @@ __all__ = [
     "SimilarityResult",
     "UserCFResult",
     "coded_scores",
-    "corated_row_estimate",
     "model_based_cf_job",
     "parse_export",
     "preview",

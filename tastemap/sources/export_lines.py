@@ -25,12 +25,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tastemap.session import stage_table
+
 # A finite decimal number: optional sign, digits with optional fraction (or a
 # bare fraction), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Characters removed around the rating field: U+0000 through U+0020.
-EDGE_CONTROL_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+$"
+EDGE_CONTROL_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 # Reasons a data line is quarantined.
 REASON_FIELD_COUNT = "field_count"
@@ -60,7 +62,7 @@ def drop_marked_lines(lines: DataFrame, marker: str = HEADER_MARKER) -> DataFram
 
 def _fields(line: Column) -> Column:
     """Comma fields with trailing empty fields removed."""
-    return F.split(F.regexp_replace(line, ",+$", ""), ",", -1)
+    return F.split(F.regexp_replace(line, r",+\z", ""), ",", -1)
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -117,9 +119,8 @@ def quarantined_lines(classified: DataFrame) -> DataFrame:
 def read_ratings_strict(lines: DataFrame) -> DataFrame:
     """``file, user_id, business_id, rating``; any malformed data line fails the job.
 
-    The check is a filter that raises on the first bad row it meets, naming
-    the file and line number, so it costs no extra pass over the data and
-    cannot be pruned away by a later projection. It refers to the file's
+    All lines are checked and written before any row is returned. The check
+    is a filter that raises on a bad row, naming the file and line number. It refers to the file's
     header, so the optimizer cannot move it below the header join (where it
     would see the header lines themselves).
     """
@@ -139,7 +140,7 @@ def read_ratings_strict(lines: DataFrame) -> DataFrame:
     )
     ok = is_header | F.col("reason").isNull()
     checked = parsed.filter(F.when(ok, F.lit(True)).otherwise(F.raise_error(message).cast("boolean")))
-    return checked.select("file", "user_id", "business_id", "rating")
+    return stage_table(checked.select("file", "user_id", "business_id", "rating"), "strict-ratings")
 
 
 def is_train_file(file: Column) -> Column:

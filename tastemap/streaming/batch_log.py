@@ -3,7 +3,8 @@
 ``foreachBatch`` may run a micro-batch again after a failure (the sink is
 at-least-once). Each run of a batch therefore writes into its own folder,
 ``<root>/batch=<id>/attempt=<unique>``, with Spark's atomic job commit, and
-readers keep exactly one committed attempt per batch id. A batch that ran
+readers keep exactly one finished attempt per batch id, known by its
+``_SUCCESS`` file. A batch that ran
 twice is then counted once, and a batch whose write failed half-way left
 nothing visible. Nothing is ever deleted.
 """
@@ -18,24 +19,25 @@ from pyspark.sql import functions as F
 
 def append_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Write one micro-batch's rows as a new attempt of ``batch_id``."""
-    attempt = f"run-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(f"{root}/batch={int(batch_id)}/attempt={attempt}")
+    append_attempt(df, f"{root}/batch={int(batch_id)}")
 
 
-def _exists(spark: SparkSession, root: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(path))
+def append_attempt(df: DataFrame, folder: str) -> None:
+    df.write.mode("errorifexists").parquet(f"{folder}/attempt=run-{uuid.uuid4().hex}")
+
+
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a path pattern whose write has finished, in name order."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(status.getPath().getParent().toString() for status in found or [])
 
 
 def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
-    """All logged rows, one committed attempt per batch, with a ``batch`` column."""
-    if not _exists(spark, root):
+    """All logged rows, one finished attempt per batch, with a ``batch`` column."""
+    attempts = {path.rsplit("/", 2)[1]: path for path in finished_folders(spark, f"{root}/batch=*/attempt=*")}
+    if not attempts:
         if schema is None:
             raise FileNotFoundError(root)
         return spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("long"))
-    rows = spark.read.option("basePath", root).parquet(root)
-    chosen = rows.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    # One row per micro-batch: small, and adaptive execution broadcasts it.
-    return rows.join(chosen, ["batch", "attempt"], "left_semi").drop("attempt")
+    return spark.read.option("basePath", root).parquet(*attempts.values()).drop("attempt")

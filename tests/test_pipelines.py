@@ -5,6 +5,8 @@ import os
 import pytest
 
 from fixtures import heldout_df, train_df
+from tastemap.operators.neighbourhood import score_pairs
+from tastemap.operators.profiles import pair_table, request_pairs, user_means_from_pairs
 from tastemap.plans import pipelines
 from tastemap.sources.writers import read_numbered_lines
 
@@ -12,12 +14,12 @@ from tastemap.sources.writers import read_numbered_lines
 @pytest.mark.parametrize("mode", ["upper", "symmetric"])
 def test_codes_do_not_change_predictions(spark, scratch, mode):
     train, test = train_df(spark), heldout_df(spark)
-    plain = pipelines.user_based_cf_job(spark, train, test, os.path.join(scratch, "a"), mode, compact_ids=False)
-    coded = pipelines.user_based_cf_job(spark, train, test, os.path.join(scratch, "b"), mode, compact_ids=True)
-    a = {(r[0], r[1]): round(r[2], 9) for r in plain.predictions.collect()}
+    pairs = pair_table(train)
+    plain = score_pairs(pairs, user_means_from_pairs(pairs), request_pairs(test), mode)
+    coded = pipelines.user_based_cf_job(spark, train, test, os.path.join(scratch, "b"), mode)
+    a = {(r["user_id"], r["business_id"]): round(r["prediction"], 9) for r in plain.collect()}
     b = {(r[0], r[1]): round(r[2], 9) for r in coded.predictions.collect()}
     assert a == b
-    assert plain.lines == coded.lines
 
 
 def test_neighbourhood_job_report_and_file(spark, scratch):
