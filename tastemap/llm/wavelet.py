@@ -24,11 +24,12 @@ class WaveletMatrix:
     def build(cls, ids: np.ndarray, levels: int) -> WaveletMatrix:
         if len(ids) and int(ids.max()) >> levels:
             raise ValueError(f"id {int(ids.max())} does not fit {levels} bit-planes")
+        ids = ids.astype(np.uint16 if levels <= 16 else np.uint32)
         width = -(-len(ids) // BLOCK) * BLOCK // 8
         planes = np.zeros((levels, width), np.uint8)
         zeros = np.zeros(levels, np.int64)
         for k in range(levels):
-            ones = (ids >> np.uint32(levels - 1 - k)) & np.uint32(1) == 1
+            ones = ids & ids.dtype.type(1 << (levels - 1 - k)) != 0
             packed = np.packbits(ones, bitorder="little")
             planes[k, : len(packed)] = packed
             zeros[k] = len(ids) - int(np.count_nonzero(ones))
@@ -109,11 +110,11 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """The whole sequence, undoing the partings from the lowest plane up."""
-        values = np.zeros(self.n, np.uint32)
+        values = np.zeros(self.n, np.uint16 if self.levels <= 16 else np.uint32)
         for k in reversed(range(self.levels)):
             ones = np.unpackbits(self.planes[k], count=self.n, bitorder="little").astype(bool)
             above = np.empty_like(values)
             above[~ones] = values[: self.zeros[k]]
-            above[ones] = values[self.zeros[k] :] | np.uint32(1 << (self.levels - 1 - k))
+            above[ones] = values[self.zeros[k] :] | values.dtype.type(1 << (self.levels - 1 - k))
             values = above
-        return values
+        return values.astype(np.uint32)
