@@ -7,8 +7,8 @@ from tastemap.__main__ import main, query_names
 
 def test_every_query_is_runnable_by_name():
     names = query_names()
-    assert len(names) == 67
-    assert "user_based_cf" in names and "stream_error_metrics" in names
+    assert len(names) == 69
+    assert {"user_based_cf", "stream_error_metrics", "top_neighbours"} <= set(names)
 
 
 def test_unknown_name_is_refused():
