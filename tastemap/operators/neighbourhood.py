@@ -26,7 +26,7 @@ one aggregate per requested pair.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.functions import RATING_HIGH, RATING_LOW, clamp
@@ -181,6 +181,25 @@ def score_pairs(
     )
 
 
+def score_both_rules(lookup: DataFrame, means: DataFrame, requests: DataFrame) -> DataFrame:
+    """``user_id, business_id, upper, symmetric``: clipped predictions of both rules in one pass.
+
+    The neighbours of the ``upper`` rule are those of the other that sort after the user.
+    """
+    contributions = neighbour_contributions(lookup, means, requests, "symmetric")
+    weight, above = F.col("weight"), F.col("neighbour_id") > F.col("user_id")
+
+    def shift(counts: Column) -> Column:
+        return F.sum(F.when(counts, weight * F.col("deviation"))) / F.sum(F.when(counts, F.abs(weight)))
+
+    shifts = contributions.groupBy("user_id", "business_id").agg(
+        shift(above).alias("upper"), shift(F.lit(True)).alias("symmetric")
+    )
+    scored = requests.join(means.select("user_id", "mean_rating"), "user_id", "left").join(shifts, ["user_id", "business_id"], "left")
+    predicted = lambda rule: clamp(F.coalesce("mean_rating", F.lit(0.0)) + F.coalesce(rule, F.lit(0.0)), RATING_LOW, RATING_HIGH)
+    return scored.select("user_id", "business_id", *(predicted(rule).alias(rule) for rule in MODES))
+
+
 def predictions(train: DataFrame, test: DataFrame, mode: str = "upper") -> DataFrame:
     """Clipped ``user_id, business_id, prediction`` for every distinct test pair."""
     return score_requests(train, test, mode).select("user_id", "business_id", "prediction")

@@ -15,29 +15,29 @@ def table_summary(reviews: DataFrame, source: str) -> DataFrame:
     ``n_out_of_range`` counts usable ratings below 1 or above 5, and
     ``n_half`` usable ratings within 1..5 that are not whole stars.
     """
-    ok = usable()
-    r = F.col("rating").cast("double")
-    everything = F.struct(*[F.col(c) for c in reviews.columns])
-    return reviews.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(ok).alias("n_usable"),
-        F.count_distinct(F.when(ok, F.col("user_id"))).alias("n_users"),
-        F.count_distinct(F.when(ok, F.col("business_id"))).alias("n_businesses"),
-        F.count_distinct(F.when(ok, F.struct("user_id", "business_id"))).alias("n_pairs"),
-        F.count_distinct(F.when(ok, everything)).alias("_n_distinct_usable"),
-        F.count_if(ok & ((r < 1) | (r > 5))).alias("n_out_of_range"),
-        F.count_if(ok & (r >= 1) & (r <= 5) & (r != F.floor(r))).alias("n_half"),
-    ).select(
-        F.lit(source).alias("source"),
-        "n_rows",
-        "n_usable",
-        "n_users",
-        "n_businesses",
-        "n_pairs",
-        (F.col("n_usable") - F.col("_n_distinct_usable")).alias("n_exact_repeats"),
-        "n_out_of_range",
-        "n_half",
+    ok, r = usable(), F.col("rating").cast("double")
+    # Equal rows are counted together first, then those of a pair, so no row is copied for a distinct count.
+    distinct = reviews.groupBy(*reviews.columns).agg(F.count("*").alias("_n"))
+    rows_where = lambda wanted: F.sum(F.when(wanted, F.col("_n")).otherwise(0))
+    pairs = distinct.groupBy("user_id", "business_id").agg(
+        F.sum("_n").alias("n_rows"),
+        rows_where(ok).alias("n_usable"),
+        F.count_if(ok).alias("n_distinct"),
+        rows_where(ok & ((r < 1) | (r > 5))).alias("n_out_of_range"),
+        rows_where(ok & (r >= 1) & (r <= 5) & (r != F.floor(r))).alias("n_half"),
     )
+    has_usable = F.col("n_usable") > 0
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0))
+    return pairs.agg(
+        total("n_rows").alias("n_rows"),
+        total("n_usable").alias("n_usable"),
+        F.count_distinct(F.when(has_usable, F.col("user_id"))).alias("n_users"),
+        F.count_distinct(F.when(has_usable, F.col("business_id"))).alias("n_businesses"),
+        F.count_if(has_usable).alias("n_pairs"),
+        (total("n_usable") - total("n_distinct")).alias("n_exact_repeats"),
+        total("n_out_of_range").alias("n_out_of_range"),
+        total("n_half").alias("n_half"),
+    ).select(F.lit(source).alias("source"), "*")
 
 
 def dataset_summary(train: DataFrame, test: DataFrame) -> DataFrame:

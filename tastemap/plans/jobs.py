@@ -20,6 +20,7 @@ from tastemap.operators import similarity as sim
 from tastemap.operators.evaluation import report
 from tastemap.operators.ordering import ranked
 from tastemap.operators.quality import dataset_summary as summary_of
+from tastemap.operators.recommendation import recommend
 from tastemap.operators.ids import decode_pairs, dense_index, encode_ratings as encode_with, id_dictionary
 from tastemap.operators.neighbourhood import (
     clamp_predictions as clamp_raw,
@@ -28,10 +29,10 @@ from tastemap.operators.neighbourhood import (
     prediction_paths as paths_of,
     predictions,
     raw_predictions,
-    score_pairs,
+    score_both_rules,
     score_requests,
 )
-from tastemap.plans import pipelines
+from tastemap.plans import model_selection, pipelines
 from tastemap.session import stage_table, work_path
 from tastemap.sources import export_lines as lines_ops
 from tastemap.sources.reviews import LINES_TABLE, TEST_TABLE, TRAIN_TABLE, read_table, table_path, test_ratings, train_ratings
@@ -327,12 +328,7 @@ def symmetric_scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = stage_table(prof.pair_table(train), "train_pairs")
     means = prof.user_means_from_pairs(pairs)
     requests = prof.request_pairs(test)
-
-    def clipped(mode: str) -> DataFrame:
-        scored = score_pairs(pairs, means, requests, mode)
-        return scored.select("user_id", "business_id", F.col("prediction").alias(mode))
-
-    both = clipped("upper").join(clipped("symmetric"), ["user_id", "business_id"], "inner")
+    both = score_both_rules(pairs, means, requests)
     rows = test.select("review_id", "user_id", "business_id", F.col("rating").cast("double").alias("rating")).join(
         both, ["user_id", "business_id"], "inner"
     )
@@ -431,6 +427,25 @@ def model_comparison_common_rows(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def recommend_businesses(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Each train user's k best businesses by the factor model among those they have not rated."""
+    train = train_ratings(spark, data_dir)
+    users, businesses = model_selection.code_tables(train)
+    coded = stage_table(encode_with(train, users, businesses).select("user_idx", "business_idx", "rating"), "coded-ratings")
+    best = recommend(als_ops.als_fit(coded), coded, k)
+    return decode_pairs(best, users, businesses).select("user_id", "rank", "business_id", "score")
+
+
+def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of three models in each year of the train ratings, learned from the years before."""
+    return model_selection.yearly_backtest(train_ratings(spark, data_dir))
+
+
+def tune_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Factor-model settings by their error on the latest year; the best is refitted and reported."""
+    return model_selection.tune_factor_model(*_train_test(spark, data_dir))
+
+
 # ---------------------------------------------------------- raw export lines
 
 
@@ -507,6 +522,13 @@ def stream_ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream.ingested_ratings(spark, paths)
 
 
+def stream_quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the raw lines like :func:`stream_ingest_ratings`; returns the bad ones with their reasons."""
+    paths = _stream_paths(spark, "stream_quarantine_lines")
+    stream.ingest_export_lines(spark, table_path(data_dir, LINES_TABLE), paths)
+    return stream.ingested_quarantine(spark, paths).withColumnRenamed("text", "line")
+
+
 def stream_user_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keeps per-user means current from streamed train rows; returns the current means."""
     paths = _stream_paths(spark, "stream_user_means")

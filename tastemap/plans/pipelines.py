@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastemap.operators import als as als_ops
 from tastemap.operators.evaluation import absolute_errors, join_actuals, report
@@ -26,7 +27,6 @@ from tastemap.operators.profiles import (
     pair_table,
     request_pairs,
     user_means_from_pairs,
-    user_profiles,
 )
 from tastemap.operators.similarity import corated_pairs, pair_statistics
 from tastemap.sources.export_lines import (
@@ -200,11 +200,15 @@ def user_similarity_job(
     out_dir: str,
     emit: Logger = print,
 ) -> SimilarityResult:
-    """Write user profiles and the pair statistics table, report user count and time."""
+    """Write user profiles and the pair statistics table, report user count and time.
+
+    A profile is a run of rows, one for each rating, sorted by business.
+    """
     start = time.time()
-    profiles = _materialise(user_profiles(train), f"{out_dir}/profiles")
-    n_users = profiles.count()
+    rows = train.select("user_id", "business_id", F.col("rating").cast("double").alias("rating"))
+    profiles = _materialise(rows.orderBy("user_id", "business_id", "rating"), f"{out_dir}/profiles")
     pairs = _materialise(pair_table(train), f"{out_dir}/train_pairs")
+    n_users = pairs.select("user_id").distinct().count()
     stats = _materialise(pair_statistics(corated_pairs(pairs)), f"{out_dir}/pair_statistics")
     seconds = int(round(time.time() - start))
     emit(USER_COUNT_LINE.format(n=n_users))

@@ -48,8 +48,12 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 
 def drop_header_lines(lines: DataFrame) -> DataFrame:
-    """Lines that differ from their file's first line (so line 1 itself goes too)."""
-    headers = file_headers(lines)
+    """Lines that differ from their file's first line (so line 1 itself goes too).
+
+    The headers are written first: with their size known, they go to the
+    lines where they are few, and no file's lines have to meet in one task.
+    """
+    headers = stage_table(file_headers(lines), "file-headers")
     joined = lines.join(headers, "file", "left")
     keep = F.col("header").isNull() | (F.col("line") != F.col("header"))
     return joined.filter(keep).select(*lines.columns)
@@ -124,7 +128,7 @@ def read_ratings_strict(lines: DataFrame) -> DataFrame:
     header, so the optimizer cannot move it below the header join (where it
     would see the header lines themselves).
     """
-    headers = file_headers(lines)
+    headers = stage_table(file_headers(lines), "file-headers")
     joined = lines.join(headers, "file", "left")
     is_header = F.coalesce(F.col("line") == F.col("header"), F.lit(False))
     body = joined.filter(~is_header).select(*lines.columns, "header")
