@@ -25,6 +25,8 @@ MIN_CHUNK = 1 << 8
 MAX_CHUNK = 1 << 14
 # Bytes of encoded chunks that one Python worker keeps before it drops the oldest.
 KEPT_BYTES = 32 << 20
+# Words remembered inside new chunks.
+MAX_WORDS = 500_000
 
 _BASE = 0x01000193
 _MIX = np.uint32(0x9E3779B1)
@@ -72,7 +74,7 @@ class ChunkedEncoder:
     """Encodes texts for tokenizers in which every space ends a token."""
 
     def __init__(self, path: str, kept_bytes: int = KEPT_BYTES):
-        self.words, self.kept_bytes = WordMemo(path, max_words=250_000), kept_bytes
+        self.words, self.kept_bytes = WordMemo(path, max_words=MAX_WORDS, drops_spaces=True), kept_bytes
         tokenizer = load_tokenizer(path)
         self.strings = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size(with_added_tokens=True))]
         self.chunks: dict[bytes, Chunk] = {}

@@ -60,10 +60,13 @@ class _Indexes(dict):
 
 
 class WordMemo:
-    """Encodes lists of words to token ids; the tokenizer sees each remembered word once."""
+    """Encodes lists of words to token ids; the tokenizer sees each remembered word once.
 
-    def __init__(self, path: str, max_words: int = MAX_WORDS):
-        self.tokenizer, self.max_words = load_tokenizer(path), max_words
+    ``drops_spaces`` says that the tokenizer gives no tokens for spaces.
+    """
+
+    def __init__(self, path: str, max_words: int = MAX_WORDS, drops_spaces: bool = False):
+        self.tokenizer, self.max_words, self.drops_spaces = load_tokenizer(path), max_words, drops_spaces
         names = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size(with_added_tokens=True))]
         self.opens_word = np.array([name.startswith(SPACE_LETTER) for name in names])
         self._start_afresh()
@@ -77,6 +80,13 @@ class WordMemo:
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words that share one text, and how many each has: a token belongs to the word it starts in."""
+        encoding = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        starts = np.fromiter((start for start, _ in encoding.offsets), np.int64, len(encoding))
+        begins = np.cumsum([0, *(len(word) + 1 for word in words)])
+        return np.array(encoding.ids, np.uint32), np.diff(np.searchsorted(starts, begins))
+
     def _learn(self) -> None:
         known = len(self.sizes)
         new = self.noted[known:]
@@ -95,6 +105,10 @@ class WordMemo:
         rest = sorted(set(range(len(new))).difference(together))
         for begin in range(0, len(rest), ENCODED_TOGETHER):
             some = rest[begin : begin + ENCODED_TOGETHER]
+            if self.drops_spaces:
+                ids, sizes[some] = self._encode_joined([new[i] for i in some])
+                found.append(ids)
+                continue
             ids = self._encode([new[i] for i in some])
             sizes[some] = [len(x) for x in ids]
             found += ids
