@@ -2,7 +2,8 @@
 
 ``STAGES`` lists the steps in order. Each takes ``(spark, docs, data_dir)``,
 works on every document the step before it kept, and returns a table that is
-written before the next step reads it.
+written before the next step reads it. Rows are told apart by a key of their
+own, so a ``doc_id`` may be null or stand in several rows.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tastemap.llm import chunked_bpe, contamination, personal_data, repetition, simhash
 from tastemap.llm.jobs import tokenizer_path
-from tastemap.llm.texts import read_table
+from tastemap.llm.texts import ROW_KEY, read_table, row_texts, with_row_key
 from tastemap.session import stage_table
 
 
@@ -22,17 +23,22 @@ def drop_poor_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest ``doc_id`` of each group of near copies."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
-    copies = stage_table(groups.where("doc_id <> component_id").select("doc_id"), "near-copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one row of each group of near copies: that with the smallest ``doc_id``, null last."""
+    keyed = with_row_key(docs)
+    groups = simhash.near_duplicates(row_texts(keyed), shingle_words=3, max_bits=3)
+    groups = stage_table(groups.select(F.col("doc_id").alias(ROW_KEY), "component_id"), "near-copy-groups")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW_KEY))[ROW_KEY].alias(ROW_KEY)
+    kept = groups.join(keyed.select(ROW_KEY, "doc_id"), ROW_KEY).groupBy("component_id").agg(first)
+    copies = stage_table(groups.select(ROW_KEY).join(kept, ROW_KEY, "left_anti"), "near-copies")
+    return keyed.join(copies, ROW_KEY, "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that hold a passage of a benchmark item."""
-    found = contamination.contamination(docs, read_table(spark, data_dir, "benchmark"))
-    leaks = stage_table(found.where("n_hit > 0").select("doc_id"), "contaminated")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_key(docs)
+    found = contamination.contamination(row_texts(keyed), read_table(spark, data_dir, "benchmark"))
+    leaks = stage_table(found.where("n_hit > 0").select(F.col("doc_id").alias(ROW_KEY)), "contaminated")
+    return keyed.join(leaks, ROW_KEY, "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

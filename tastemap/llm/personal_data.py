@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastemap.llm.texts import ROW_KEY, row_texts, with_row_key
 from tastemap.session import stage_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -168,17 +169,18 @@ def report(docs: DataFrame) -> DataFrame:
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with every span replaced by its kind in brackets; other texts and columns stay as they are.
 
-    Spans that overlap become one, named by the first. ``doc_id`` must be
-    unique: rows that share one are redacted at the spans of all of them.
+    Spans that overlap become one, named by the first. Each row is redacted at
+    its own spans, whatever its ``doc_id``.
     """
-    rows, spans = find_personal_data(docs)
-    spans = spans.join(rows, "row").where("doc_id is not null")
-    before = Window.partitionBy("doc_id").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    keyed = with_row_key(docs)
+    rows, spans = find_personal_data(row_texts(keyed))
+    spans = spans.join(rows.withColumnRenamed("doc_id", ROW_KEY), "row")
+    before = Window.partitionBy(ROW_KEY).orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn("reached", F.coalesce(F.max("end").over(before), F.lit(0)))
     # The text kept before a span, and the label unless the span continues another.
     part = F.struct("start", "end", "reached", "kind")
-    parts = spans.where(F.col("end") > F.col("reached")).groupBy("doc_id").agg(F.sort_array(F.collect_list(part)).alias("_parts"))
-    joined = docs.join(parts, "doc_id", "left")
+    parts = spans.where(F.col("end") > F.col("reached")).groupBy(ROW_KEY).agg(F.sort_array(F.collect_list(part)).alias("_parts"))
+    joined = keyed.join(parts, ROW_KEY, "left")
     cut = lambda a, b: F.substring(F.col("text"), (a + 1).cast("int"), F.greatest(b - a, F.lit(0)).cast("int"))
     label = lambda s: F.when(s["start"] >= s["reached"], F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise("")
     cleaned = F.concat(

@@ -13,14 +13,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
+from tastemap.session import stage_table
+
 # A piece holds at most this much text, unless one text alone is longer.
 PIECE_BYTES = 1 << 20
+ROW_KEY = "_row"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Writes the table once with a unique ``ROW_KEY``, which stays the same however often it is read."""
+    return stage_table(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed-rows")
+
+
+def row_texts(keyed: DataFrame) -> DataFrame:
+    """The texts under their row key, for operators that tell documents apart by ``doc_id``."""
+    return keyed.select(F.col(ROW_KEY).alias("doc_id"), "text")
+
+
 def pieces(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
     """Cuts a batch into runs of rows whose texts have about ``PIECE_BYTES`` together."""
     sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)

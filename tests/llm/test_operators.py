@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tastemap.llm import (
     chunked_bpe, contamination, html_text, language_id, personal_data, repetition, secrets, simhash, token_counts, token_files,
 )
@@ -147,6 +148,22 @@ def test_personal_data_by_form_and_context(spark):
     assert cleaned[3]["text"] == "write to [EMAIL] now" and cleaned[63]["text"] == "call [PHONE]." and cleaned[64]["text"] is None
 
 
+def test_stages_tell_rows_with_equal_or_null_ids_apart(spark, scratch):
+    # Made-up passages and an invented address.
+    choose = random.Random(8)
+    story = lambda: " ".join("".join(choose.choices("abcdefgh", k=6)) for _ in range(60))
+    copied, other, leaked, private = story(), story(), story(), "write to someone@mail.example.org now"
+    docs = spark.createDataFrame([(1, copied), (1, copied), (1, other), (None, copied), (None, leaked), (None, private), (2, private + " please")], "doc_id long, text string")
+    rows = lambda df: sorted((r["doc_id"] or 0, r["text"]) for r in df.collect())
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs.where(F.col("text").isin(copied, other, leaked)), scratch)
+    assert rows(kept) == sorted([(1, copied), (1, other), (0, leaked)])
+    spark.createDataFrame([(7, leaked)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    clean = corpus_pipeline.drop_contaminated(spark, docs, scratch)
+    assert rows(clean) == rows(docs.where(F.col("text") != leaked))
+    redacted = corpus_pipeline.redact_personal_data(spark, docs.where(F.col("text").contains("@")), scratch)
+    assert rows(redacted) == [(0, "write to [EMAIL] now"), (2, "write to [EMAIL] now please")]
+
+
 def test_secrets_by_rules_and_model(spark):
     # Made-up credentials.
     choose = random.Random(4)
