@@ -3,7 +3,8 @@
 Markup is stripped to one line of text for each block of the page. Summed over
 a sliding window of lines, text lengths surge where the article begins and
 dive where it ends; the text between is kept. Lines of menus, adverts and
-other page furniture count as empty and never return.
+other page furniture count as empty and never return. Elements that the page
+marks as its article weigh more, but text outside them is measured all the same.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from tastemap.llm.texts import map_texts
 WINDOW = 3
 # A stretch of text belongs to the article if its densest window has this share of the page's densest.
 SURGE_SHARE = 0.25
+# Characters inside an element marked as the article count this many times.
+ARTICLE_WEIGHT = 2
 
 _SKIPPED = "script|style|noscript|template|title|textarea|select|button|iframe|object|svg|math|canvas|audio|video"
 _MARKUP = re.compile(
@@ -58,7 +61,7 @@ class Line(NamedTuple):
     text: str
     weight: int  # characters outside links; 0 for furniture
     furniture: bool
-    article: bool  # inside an element that the page itself marks as its article
+    article: int  # number of the element around it that the page itself marks as an article, or 0
 
 
 def _kind(tag: str, attributes: str, inside_article: bool) -> tuple[bool, bool]:
@@ -84,8 +87,9 @@ def _kind(tag: str, attributes: str, inside_article: bool) -> tuple[bool, bool]:
 def page_lines(page: str) -> list[Line]:
     """The blocks of a page in order, each with its white space turned into single spaces."""
     lines: list[Line] = []
-    # Open elements: name, whether they or an outer one are furniture, the same for the article.
-    open_: list[tuple[str, bool, bool]] = [("", False, False)]
+    # Open elements: name, whether they or an outer one are furniture, and the number of the article they are in.
+    open_: list[tuple[str, bool, int]] = [("", False, 0)]
+    articles = 0
     parts: list[str] = []
     linked, links, at = 0, 0, 0
 
@@ -132,32 +136,43 @@ def page_lines(page: str) -> list[Line]:
             continue
         _, furniture, article = open_[-1]
         if block or found[4].strip():
-            own_furniture, own_article = _kind(tag, found[4], article)
+            own_furniture, own_article = _kind(tag, found[4], article > 0)
+            # The parts of an article belong to it; an article inside another is one of its own.
+            if own_article and (tag == "article" or not article):
+                articles += 1
+                article = articles
             if block or own_furniture:
                 if own_furniture and not block:
                     end_line()
-                open_.append((tag, furniture or own_furniture, article or own_article))
+                open_.append((tag, furniture or own_furniture, article))
     add(page[at:])
     end_line()
     return lines
 
 
+def surges(weights: np.ndarray) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Stretches of lines between a surge and a dive, and the weight of the densest window of each."""
+    # sums[i] covers the lines from i - WINDOW + 1 to i.
+    sums = np.convolve(weights, np.ones(WINDOW, np.int64))
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], sums > 0, [False]])))
+    # The last windows before a dive only look back at the text.
+    stretches = [(int(surge), int(dive) - WINDOW + 1) for surge, dive in zip(edges[::2], edges[1::2])]
+    return stretches, np.array([sums[surge:dive].max() for surge, dive in zip(edges[::2], edges[1::2])])
+
+
 def main_text(page: str) -> str:
     """Text between the surges and dives of a page's line lengths, one block a line."""
     lines = page_lines(page)
-    marked = any(line.article and line.weight for line in lines)
-    weights = np.array([line.weight if line.article or not marked else 0 for line in lines], np.int64)
+    weights = np.array([line.weight * (ARTICLE_WEIGHT if line.article else 1) for line in lines], np.int64)
     if not weights.any():
         return ""
-    # sums[i] covers the lines from i - WINDOW + 1 to i.
-    sums = np.convolve(weights, np.ones(WINDOW, np.int64))
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], sums > 0, [False]])))
-    least = 0 if marked else SURGE_SHARE * sums.max()
+    stretches, densest = surges(weights)
+    dense = densest >= SURGE_SHARE * densest.max()
+    # An article that holds a dense stretch is kept with its thinner ones, such as a last line behind an advert.
+    articles = {line.article for (a, b), kept in zip(stretches, dense) if kept for line in lines[a:b] if line.weight} - {0}
     kept = []
-    for surge, dive in zip(edges[::2], edges[1::2]):
-        if sums[surge:dive].max() >= least:
-            # The last windows before a dive only look back at the article.
-            kept += [x.text for x in lines[surge : dive - WINDOW + 1] if not x.furniture and (x.article or not marked)]
+    for (a, b), whole in zip(stretches, dense):
+        kept += [line.text for line in lines[a:b] if not line.furniture and (whole or line.article in articles)]
     return "\n".join(kept)
 
 

@@ -199,6 +199,13 @@ def test_main_text_without_page_furniture(spark):
     assert got[2] == got[4] == ""
 
 
+def test_main_text_outside_article_tags():
+    story = [f"Paragraph {i} of the story, which stands in a plain element of the page." * 3 for i in range(6)]
+    cards = "".join(f"<article><a href='/{i}'>Other story {i}</a><p>Read on.</p></article>" for i in range(3))
+    page = f"<div>{''.join(f'<p>{p}</p>' for p in story)}</div><nav>{'<p>Menu</p>' * 4}</nav>{cards}"
+    assert html_text.main_text(page) == "\n".join(story)
+
+
 def test_empty_tables(spark):
     docs = table(spark, ["x"]).where("false")
     bench = spark.createDataFrame([], "item_id long, text string")
