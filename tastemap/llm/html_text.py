@@ -26,9 +26,12 @@ SURGE_SHARE = 0.25
 # Characters inside an element marked as the article count this many times.
 ARTICLE_WEIGHT = 2
 
-_SKIPPED = "script|style|noscript|template|title|textarea|select|button|iframe|object|svg|math|canvas|audio|video"
+# What these hold is no markup; without an end tag it runs to the end of the page.
+_RAW = "script|style|textarea|title"
+# Skipped up to their end tag. Without one, only the tag itself is.
+_EMBEDDED = frozenset("noscript template select button iframe object svg math canvas audio video".split())
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_SKIPPED})\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*+>.*?(?:</\1\b[^>]*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<({_RAW})\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*+>.*?(?:</\1\b[^>]*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
@@ -84,6 +87,23 @@ def _kind(tag: str, attributes: str, inside_article: bool) -> tuple[bool, bool]:
     return furniture, article and not furniture
 
 
+def _embedded_ends(tags: list[re.Match]) -> dict[int, int]:
+    """For each embedded element that is closed, the places of its two tags in the list."""
+    ends: dict[int, int] = {}
+    open_: dict[str, list[int]] = {}
+    for i, found in enumerate(tags):
+        tag = (found[3] or "").lower()
+        if tag not in _EMBEDDED:
+            continue
+        begun = open_.setdefault(tag, [])
+        if not found[2]:
+            if tag not in ("svg", "math") or not found[4].endswith("/"):
+                begun.append(i)
+        elif begun:
+            ends[begun.pop()] = i
+    return ends
+
+
 def page_lines(page: str) -> list[Line]:
     """The blocks of a page in order, each with its white space turned into single spaces."""
     lines: list[Line] = []
@@ -108,11 +128,16 @@ def page_lines(page: str) -> list[Line]:
         if links:
             linked += len(" ".join(text.split()))
 
-    for found in _MARKUP.finditer(page):
+    tags = list(_MARKUP.finditer(page))
+    embedded, last = _embedded_ends(tags), -1
+    for i, found in enumerate(tags):
+        if i <= last:
+            continue
         add(page[at : found.start()])
-        at = found.end()
         tag = (found[3] or "").lower()
-        if not tag:
+        last = embedded.get(i, i)
+        at = tags[last].end()
+        if not tag or tag in _EMBEDDED:
             continue
         if tag in _SPACES:
             parts.append(" ")

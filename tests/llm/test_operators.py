@@ -206,6 +206,12 @@ def test_main_text_outside_article_tags():
     assert html_text.main_text(page) == "\n".join(story)
 
 
+@pytest.mark.parametrize("tag", ["<svg class='icon'/>", "<math/>", "<button class='menu'>", "<select>", "<svg><svg><text>no</text></svg><text>no</text></svg>"])
+def test_main_text_behind_embedded_elements(tag):
+    page = f"<article><p>First paragraph.</p>{tag}<p>Second paragraph.</p></article><nav><button>no</button><svg>no</svg></nav>"
+    assert html_text.main_text(page) == "First paragraph.\nSecond paragraph."
+
+
 def test_empty_tables(spark):
     docs = table(spark, ["x"]).where("false")
     bench = spark.createDataFrame([], "item_id long, text string")
