@@ -5,6 +5,7 @@ a sliding window of lines, text lengths surge where the article begins and
 dive where it ends; the text between is kept. Lines of menus, adverts and
 other page furniture count as empty and never return. Elements that the page
 marks as its article weigh more, but text outside them is measured all the same.
+Lines whose names only hint at furniture weigh less and must be dense themselves.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ WINDOW = 3
 SURGE_SHARE = 0.25
 # Characters inside an element marked as the article count this many times.
 ARTICLE_WEIGHT = 2
+# Characters inside an element whose name makes it likely furniture are divided by this.
+DOUBT = 2
 
 # What these hold is no markup; without an end tag it runs to the end of the page.
 _RAW = "script|style|textarea|title"
@@ -46,14 +49,18 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 _SPACES = frozenset("br td th".split())
 _FURNITURE = frozenset("nav aside footer form menu dialog head fieldset".split())
 _ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar form".split())
-# Words in a class or id that name page furniture.
+# A class or id made up of these words names page furniture.
 _NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising adsense banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies copyright discussion disqus donate footer form gdpr login masthead menu modal nav navbar navigation "
-    "newsletter notice notices notification pager pagination popup promo promoted promotion recommended related replies "
-    "reply respond search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar topbar "
-    "widget".split()
+    "ad ads advert adverts advertisement advertising adsense breadcrumb breadcrumbs comment comments consent cookie "
+    "cookies copyright disqus footer gdpr login masthead menu nav navbar navigation newsletter pager pagination popup "
+    "sidebar".split()
 )
+# These, and those above as a part of a longer name, only make it likely.
+_DOUBTFUL_NAMES = frozenset(
+    "banner discussion donate form modal notice notices notification promo promoted promotion recommended related replies "
+    "reply respond search share sharing signup social sponsor sponsored subscribe subscription toolbar topbar widget".split()
+)
+_PLACES = frozenset("area block bottom box container inner item list main outer page section site slot top unit wrap wrapper".split())
 _ARTICLE_NAMES = frozenset({"articlebody", "article-body", "article-content", "post-content", "entry-content", "post-body"})
 _STATES = ("has-", "with-", "no-", "without-", "is-")
 
@@ -64,15 +71,21 @@ class Line(NamedTuple):
     text: str
     weight: int  # characters outside links; 0 for furniture
     furniture: bool
+    doubtful: bool  # inside an element whose name hints at furniture
     article: int  # number of the element around it that the page itself marks as an article, or 0
 
 
-def _kind(tag: str, attributes: str, inside_article: bool) -> tuple[bool, bool]:
-    """Whether an element is furniture, and whether it holds the article."""
+def _kind(tag: str, attributes: str, inside_article: bool) -> tuple[bool, bool, bool]:
+    """Whether an element is furniture, whether its name hints at that, and whether it holds the article."""
     found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)} if attributes.strip() else {}
     names = f"{found.get('class', '')} {found.get('id', '')}".split()
-    words = {w for n in names if not n.lower().startswith(_STATES) for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", n)}
-    words = {w.lower() for w in words}
+    clear = _NAMES if inside_article or tag == "article" else _NAMES | {"header"}
+    named = doubtful = False
+    for name in names if tag not in ("html", "body", "main") else ():
+        words = {w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)}
+        if not name.lower().startswith(_STATES) and words & (clear | _DOUBTFUL_NAMES):
+            whole = bool(words & clear) and words <= clear | _DOUBTFUL_NAMES | _PLACES
+            named, doubtful = named or whole, doubtful or not whole
     article = tag in ("article", "main") or bool({n.lower() for n in names} & _ARTICLE_NAMES) or found.get("itemprop") == "articleBody"
     furniture = (
         tag in _FURNITURE
@@ -81,10 +94,9 @@ def _kind(tag: str, attributes: str, inside_article: bool) -> tuple[bool, bool]:
         or found.get("aria-hidden") == "true"
         or re.search(r"(?:^|\s)hidden(?:\s|$)", attributes) is not None
         or re.search(r"display\s*:\s*none", found.get("style", "")) is not None
-        or tag not in ("html", "body", "main") and bool(words & _NAMES)
-        or "header" in words and not inside_article and tag not in ("html", "body", "main", "article")
+        or named
     )
-    return furniture, article and not furniture
+    return furniture, doubtful, article and not furniture
 
 
 def _embedded_ends(tags: list[re.Match]) -> dict[int, int]:
@@ -107,8 +119,8 @@ def _embedded_ends(tags: list[re.Match]) -> dict[int, int]:
 def page_lines(page: str) -> list[Line]:
     """The blocks of a page in order, each with its white space turned into single spaces."""
     lines: list[Line] = []
-    # Open elements: name, whether they or an outer one are furniture, and the number of the article they are in.
-    open_: list[tuple[str, bool, int]] = [("", False, 0)]
+    # Open elements: name, whether they or an outer one are furniture or doubtful, and the number of the article they are in.
+    open_: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]
     articles = 0
     parts: list[str] = []
     linked, links, at = 0, 0, 0
@@ -117,8 +129,8 @@ def page_lines(page: str) -> list[Line]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            _, furniture, article = open_[-1]
-            lines.append(Line(text, 0 if furniture else max(0, len(text) - linked), furniture, article))
+            _, furniture, doubtful, article = open_[-1]
+            lines.append(Line(text, 0 if furniture else max(0, len(text) - linked), furniture, doubtful, article))
         parts.clear()
         linked = 0
 
@@ -145,8 +157,8 @@ def page_lines(page: str) -> list[Line]:
             links = 0 if found[2] else 1
         block = tag in _BLOCKS
         if found[2]:
-            if block or any(name == tag for name, _, _ in open_):
-                if block or open_[-1][1]:
+            if block or any(element[0] == tag for element in open_):
+                if block or open_[-1][1] or open_[-1][2]:
                     end_line()
                 for i in range(len(open_) - 1, 0, -1):
                     if open_[i][0] == tag:
@@ -159,17 +171,17 @@ def page_lines(page: str) -> list[Line]:
                 open_.pop()
         if tag in _VOID:
             continue
-        _, furniture, article = open_[-1]
+        _, furniture, doubtful, article = open_[-1]
         if block or found[4].strip():
-            own_furniture, own_article = _kind(tag, found[4], article > 0)
+            own_furniture, own_doubt, own_article = _kind(tag, found[4], article > 0)
             # The parts of an article belong to it; an article inside another is one of its own.
             if own_article and (tag == "article" or not article):
                 articles += 1
                 article = articles
-            if block or own_furniture:
-                if own_furniture and not block:
+            if block or own_furniture or own_doubt:
+                if not block:
                     end_line()
-                open_.append((tag, furniture or own_furniture, article))
+                open_.append((tag, furniture or own_furniture, doubtful or own_doubt, article))
     add(page[at:])
     end_line()
     return lines
@@ -188,16 +200,26 @@ def surges(weights: np.ndarray) -> tuple[list[tuple[int, int]], np.ndarray]:
 def main_text(page: str) -> str:
     """Text between the surges and dives of a page's line lengths, one block a line."""
     lines = page_lines(page)
-    weights = np.array([line.weight * (ARTICLE_WEIGHT if line.article else 1) for line in lines], np.int64)
+    weights = np.array([line.weight * (ARTICLE_WEIGHT if line.article else 1) * (1 if line.doubtful else DOUBT) for line in lines], np.int64)
     if not weights.any():
         return ""
     stretches, densest = surges(weights)
+    shown = np.array([not line.furniture for line in lines])
+    doubtful = np.array([line.doubtful for line in lines])
+    if doubtful.any():
+        # Doubtful lines must surge without the help of the lines around them.
+        thin = doubtful.copy()
+        for (a, b), most in zip(*surges(np.where(doubtful, weights, 0))):
+            if most >= SURGE_SHARE * densest.max():
+                thin[a:b] = False
+        shown &= ~thin
+        stretches, densest = surges(np.where(thin, 0, weights))
     dense = densest >= SURGE_SHARE * densest.max()
     # An article that holds a dense stretch is kept with its thinner ones, such as a last line behind an advert.
     articles = {line.article for (a, b), kept in zip(stretches, dense) if kept for line in lines[a:b] if line.weight} - {0}
     kept = []
     for (a, b), whole in zip(stretches, dense):
-        kept += [line.text for line in lines[a:b] if not line.furniture and (whole or line.article in articles)]
+        kept += [line.text for line, show in zip(lines[a:b], shown[a:b]) if show and (whole or line.article in articles)]
     return "\n".join(kept)
 
 

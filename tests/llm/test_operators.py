@@ -212,6 +212,15 @@ def test_main_text_behind_embedded_elements(tag):
     assert html_text.main_text(page) == "First paragraph.\nSecond paragraph."
 
 
+@pytest.mark.parametrize("name", ["elementor-widget-theme-post-content", "widget", "social-history", "form", "comments-open"])
+def test_main_text_under_doubtful_names(name):
+    story = [f"Paragraph {i} of a story with enough text to be one." for i in range(6)]
+    text = "".join(f"<p>{p}</p>" for p in story)
+    share = "<div class='share'>Share this</div>"
+    for page in (f"<div class='{name}'><article>{text}</article></div>", f"<article><div class='{name}'>{text}</div></article>", f"<article>{text}{share}<p>End.</p></article>"):
+        assert html_text.main_text(page).removesuffix("\nEnd.") == "\n".join(story)
+
+
 def test_empty_tables(spark):
     docs = table(spark, ["x"]).where("false")
     bench = spark.createDataFrame([], "item_id long, text string")
