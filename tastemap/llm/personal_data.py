@@ -29,8 +29,10 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-# A string in one piece with a digit or an at sign: what a pattern may discover.
+# What a pattern may discover: a string in one piece with a digit or an at sign,
 CANDIDATE = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+# or neighbouring groups of digits with spaces, brackets, dots or hyphens between them.
+DIGIT_GROUPS = r"(?<!\S)[+(\[]*+[0-9]++(?:[\x20()\[\].-]++[0-9]++(?![\w@]))++"
 CANDIDATE_DIGITS = 5
 
 ROUNDS = 3
@@ -72,6 +74,7 @@ def _valid(kind: Column, value: Column) -> Column:
         .when(kind == "card", F.when(F.length(digits).between(12, 19), _luhn(digits)).otherwise(False))
         .when(kind == "phone", F.length(digits).between(9, 15))
         .when(kind == "candidate", value.contains("@") | (F.length(digits) >= CANDIDATE_DIGITS))
+        .when(kind == "groups", value.contains(" ") & (F.length(digits) >= CANDIDATE_DIGITS))
         .otherwise(True)
     )
 
@@ -81,8 +84,8 @@ def find_strings(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     text = F.coalesce("text", F.lit(""))
     none = F.array().cast("array<struct<kind:string,index:int,value:string,gap:int,left:string,right:string>>")
     digits, at = text.rlike("[0-9]"), text.contains("@")
-    gates = {"email": at, "ip": digits, "card": digits, "phone": digits & text.contains("+"), "candidate": digits | at}
-    patterns = PATTERNS | {"candidate": CANDIDATE}
+    gates = {"email": at, "ip": digits, "card": digits, "phone": digits & text.contains("+"), "candidate": digits | at, "groups": digits}
+    patterns = PATTERNS | {"candidate": CANDIDATE, "groups": DIGIT_GROUPS}
     found = F.concat(*(F.when(gates[kind], _matches(text, pattern, kind)).otherwise(none) for kind, pattern in patterns.items()))
     rows = stage_table(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", found.alias("found")), "matches")
 
@@ -93,6 +96,13 @@ def find_strings(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.select("row", "doc_id"), placed.where(_valid(F.col("kind"), F.col("value"))).drop("index", "gap")
 
 
+def _apart(spans: DataFrame, others: DataFrame) -> DataFrame:
+    """The spans that overlap none of the others."""
+    others = others.select("row", F.col("start").alias("from"), F.col("end").alias("to"))
+    overlap = (F.col("c.row") == F.col("s.row")) & (F.col("start") < F.col("to")) & (F.col("from") < F.col("end"))
+    return spans.alias("c").join(others.alias("s"), overlap, "left_anti")
+
+
 def contexts(strings: DataFrame) -> DataFrame:
     """Each string with the patterns it fills: the word before it, and the words on both sides."""
     left, right = F.lower("left"), F.lower("right")
@@ -132,11 +142,12 @@ def find_personal_data(docs: DataFrame, confidence: float = CONFIDENCE) -> tuple
     """
     rows, strings = find_strings(docs)
     strings = stage_table(strings, "strings")
-    base, candidates = strings.where("kind <> 'candidate'"), strings.where("kind = 'candidate'")
-    # A candidate that a seed covers, or lies in, is that seed.
-    seeds = base.select("row", F.col("start").alias("from"), F.col("end").alias("to"))
-    overlap = (F.col("c.row") == F.col("s.row")) & (F.col("start") < F.col("to")) & (F.col("from") < F.col("end"))
-    open_ = candidates.alias("c").join(seeds.alias("s"), overlap, "left_anti")
+    found = F.col("kind").isin("candidate", "groups")
+    base = strings.where(~found)
+    # A candidate that a seed covers, or lies in, is that seed; a string in a span of digit groups is a part of it.
+    open_ = _apart(strings.where(found), base)
+    groups = open_.where("kind = 'groups'")
+    open_ = _apart(open_.where("kind = 'candidate'"), groups).unionByName(groups.withColumn("kind", F.lit("candidate")))
     slots = stage_table(contexts(base.unionByName(open_)), "slots")
     patterns = score_strings(slots).where(F.col("confidence") >= confidence)
     found = slots.where("kind = 'candidate'").drop("kind").join(patterns, "pattern")

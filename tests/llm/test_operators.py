@@ -148,6 +148,14 @@ def test_personal_data_by_form_and_context(spark):
     assert cleaned[3]["text"] == "write to [EMAIL] now" and cleaned[63]["text"] == "call [PHONE]." and cleaned[64]["text"] is None
 
 
+def test_personal_data_in_several_digit_groups(spark):
+    # Made-up numbers.
+    known = [f"call +1 222 555 {1000 + i} now" for i in range(60)]
+    docs = table(spark, [*known, "call (555) 123-4567 now", "call 55 12 34.", "call 54321 10.0.0.1 now"])
+    got = by_id(personal_data.report(docs))
+    assert [got[i]["spans"] for i in (0, 60, 61, 62)] == ["phone:5:20", "phone:5:19", "phone:5:13", "phone:5:10,ip:11:19"]
+
+
 def test_stages_tell_rows_with_equal_or_null_ids_apart(spark, scratch):
     # Made-up passages and an invented address.
     choose = random.Random(8)
