@@ -81,11 +81,8 @@ class SecretModel:
                     square[k] = 0.999 * square[k] + 0.001 * g * g
                     self.weights[k] -= rate * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.999**step)) + 1e-7)
 
-    def calibrate(self, views: np.ndarray, labels: np.ndarray, recall: float, least: float) -> None:
-        """Fits a logistic curve to held-back findings, then takes the highest threshold that keeps the recall.
-
-        ``least`` is the lowest chance at which a string may count as a secret.
-        """
+    def calibrate(self, views: np.ndarray, labels: np.ndarray, recall: float) -> None:
+        """Fits a logistic curve to held-back findings, then takes the highest threshold that keeps the recall."""
         logits = self._forward(views)[0].astype(np.float64)
         # Smoothed targets keep the curve finite when the classes part cleanly.
         targets = np.where(labels > 0, (labels.sum() + 1) / (labels.sum() + 2), 1 / (len(labels) - labels.sum() + 2))
@@ -98,7 +95,7 @@ class SecretModel:
             parameters = parameters - np.linalg.solve(curve, slope)
         self.scale, self.shift = parameters
         found = np.sort(self.chances(views)[labels > 0])
-        self.threshold = max(least, float(found[int((1 - recall) * len(found))]))
+        self.threshold = float(found[int((1 - recall) * len(found))])
 
     def chances(self, views: np.ndarray) -> np.ndarray:
         logits = np.concatenate([self._forward(views[i : i + 512])[0] for i in range(0, len(views), 512)] or [np.empty(0)])

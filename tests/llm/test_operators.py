@@ -17,6 +17,7 @@ import corpus_pipeline
 from tastemap.llm import (
     chunked_bpe, contamination, html_text, language_id, personal_data, repetition, secrets, simhash, token_counts, token_files,
 )
+from tastemap.llm.secret_model import SecretModel, view
 from tastemap.llm.wavelet import WaveletMatrix
 
 FIELDS = "doc_id long, text string, n_tokens string, row string"
@@ -184,6 +185,18 @@ def test_secrets_by_rules_and_model(spark):
     assert secrets.train_model(table(spark, [None, ""])) is None
 
 
+def test_secret_threshold_keeps_the_recall():
+    # Made-up strings; half of those that are no secrets look like one.
+    choose = random.Random(6)
+    word = lambda letters: "".join(choose.choices(letters, k=20))
+    labels = np.array([i % 2 for i in range(400)], np.float32)
+    views = np.stack([view("", word("0123456789abcdef" if i % 4 else "xyz"), "") for i in range(400)])
+    model = SecretModel()
+    model.fit(views, labels)
+    model.calibrate(views, labels, 0.98)
+    assert (model.chances(views)[labels > 0] >= model.threshold).mean() >= 0.98
+
+
 def test_language_of_held_out_documents(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     held_out = language_id.in_held_out_fold(F.col("doc_id"))
