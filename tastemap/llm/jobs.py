@@ -11,11 +11,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemap.llm import chunked_bpe, contamination, html_text, language_id, personal_data, repetition, secrets, simhash, token_counts, token_files
+from tastemap.llm import chunked_bpe, contamination, html_text, language_id, personal_data, repetition, secrets, simhash, token_counts, token_files, url_filter
 from tastemap.llm.texts import read_table
 from tastemap.session import work_path
 
 
+# Hosts, with the start of a path, whose pages are always taken or always left out.
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+
+
 def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -85,3 +95,9 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = personal_data.report(read_table(spark, data_dir, "documents"))
     counts = [f"n_{kind}" for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages to take, by their URL: by rules, else by models learned from the URLs with a rule."""
+    judged = url_filter.judge(read_table(spark, data_dir, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score")
