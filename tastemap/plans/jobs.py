@@ -17,10 +17,16 @@ from tastemap.operators import als as als_ops
 from tastemap.operators import evaluation as ev
 from tastemap.operators import profiles as prof
 from tastemap.operators import similarity as sim
+from tastemap.operators import similar_items
+from tastemap.operators.as_of import totals_before
+from tastemap.operators.close_pairs import close_rating_pairs as count_close_pairs
+from tastemap.operators.cube import rating_cube as cube_of
 from tastemap.operators.evaluation import report
+from tastemap.operators.line_changes import line_changes
 from tastemap.operators.ordering import ranked
 from tastemap.operators.quality import dataset_summary as summary_of
 from tastemap.operators.recommendation import recommend
+from tastemap.operators.shifts import rating_shifts as shifts_of
 from tastemap.operators.ids import decode_pairs, dense_index, encode_ratings as encode_with, id_dictionary
 from tastemap.operators.neighbourhood import (
     clamp_predictions as clamp_raw,
@@ -35,9 +41,10 @@ from tastemap.operators.neighbourhood import (
 from tastemap.plans import model_selection, pipelines
 from tastemap.session import stage_table, work_path
 from tastemap.sources import export_lines as lines_ops
-from tastemap.sources.reviews import LINES_TABLE, TEST_TABLE, TRAIN_TABLE, read_table, table_path, test_ratings, train_ratings
+from tastemap.sources.reviews import CLEAN_LINES_TABLE, LINES_TABLE, TEST_TABLE, TRAIN_TABLE, read_table, table_path, test_ratings, train_ratings
 from tastemap.sources.writers import CSV_SEPARATOR, SPACED_SEPARATOR, read_numbered_lines, write_predictions
 from tastemap.streaming import jobs as stream
+from tastemap.streaming import monthly
 from tastemap.streaming.jobs import StreamPaths
 
 # ---------------------------------------------------------------- profiles
@@ -446,6 +453,37 @@ def tune_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_selection.tune_factor_model(*_train_test(spark, data_dir))
 
 
+# ------------------------------------------------------- ratings over time
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test row with the count and mean of its user's and its business's earlier train ratings."""
+    train, test = _train_test(spark, data_dir)
+    rows = test.select("review_id", "user_id", "business_id", F.col("rating").cast("double").alias("rating"), "reviewed_at")
+    by_user = stage_table(totals_before(rows, train, "user_id", "reviewed_at", "rating", "user"), "user-features")
+    return totals_before(by_user, train, "business_id", "reviewed_at", "rating", "business")
+
+
+def close_rating_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of train ratings by different users within 24 hours, by business and day."""
+    return count_close_pairs(train_ratings(spark, data_dir))
+
+
+def rating_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, means and medians of the train ratings by month and business, with all subtotals."""
+    return cube_of(train_ratings(spark, data_dir))
+
+
+def rating_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month in which each business's mean train rating shifted most."""
+    return shifts_of(train_ratings(spark, data_dir))
+
+
+def similar_businesses(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Each business's k most similar businesses by how the same users rated both."""
+    return similar_items.similar_businesses(train_ratings(spark, data_dir), k)
+
+
 # ---------------------------------------------------------- raw export lines
 
 
@@ -465,7 +503,7 @@ def drop_marked_lines(spark: SparkSession, data_dir: str, marker: str = lines_op
 
 def read_ratings_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings parsed from the checked export lines; any malformed data line fails the job."""
-    return lines_ops.read_ratings_strict(read_table(spark, data_dir, "clean_lines"))
+    return lines_ops.read_ratings_strict(read_table(spark, data_dir, CLEAN_LINES_TABLE))
 
 
 def read_ratings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -474,6 +512,11 @@ def read_ratings_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.good
 
 
+def export_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that the raw export has more or less often than the checked one before it."""
+    return line_changes(read_table(spark, data_dir, CLEAN_LINES_TABLE), _lines(spark, data_dir))
+
+
 def user_based_cf_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbourhood job run on ratings parsed from the raw export lines."""
     out = work_path(spark, "user_based_cf_from_files")
@@ -555,3 +598,10 @@ def stream_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = _stream_paths(spark, "stream_error_metrics")
     stream.score_test_stream(spark, train_ratings(spark, data_dir), table_path(data_dir, TEST_TABLE), paths)
     return stream.running_metrics(spark, paths)
+
+
+def stream_monthly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly figures per business from streamed train rows; returns all months, late rows counted."""
+    paths = _stream_paths(spark, "stream_monthly_ratings")
+    monthly.maintain_monthly_ratings(spark, table_path(data_dir, TRAIN_TABLE), paths)
+    return monthly.monthly_ratings(spark, paths)

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what the deterministic queries return.
 
-The tables are views named ``train_reviews``, ``test_reviews`` and
-``review_lines``. These statements are straightforward, single-machine
+The tables are views named ``train_reviews``, ``test_reviews``,
+``review_lines`` and ``clean_lines``. These statements are straightforward, single-machine
 formulations of the same definitions; the tests run them and compare their
 results with the Spark jobs. Queries whose values depend on a random start
 (the factor model) or are estimates have no statement here.
@@ -316,6 +316,75 @@ LEFT JOIN (
 }
 
 
+# Earlier train ratings of each test row's user and business, by comparing every row.
+EARLIER_RATINGS = _with(
+    BASE_CTES,
+    """SELECT q.review_id, q.user_id, q.business_id, q.rating, q.reviewed_at, u.n AS user_n, u.m AS user_mean, b.n AS business_n, b.m AS business_mean
+FROM q,
+LATERAL (SELECT count(*) AS n, avg(t.rating) AS m FROM t WHERE t.user_id = q.user_id AND t.reviewed_at < q.reviewed_at) u,
+LATERAL (SELECT count(*) AS n, avg(t.rating) AS m FROM t WHERE t.business_id = q.business_id AND t.reviewed_at < q.reviewed_at) b""",
+)
+
+# Adjusted cosine of every pair of businesses with a common rater.
+MOST_SIMILAR_BUSINESSES = _with(
+    BASE_CTES
+    + """,
+deviations AS (SELECT l.user_id, l.business_id, round(l.r - m.m, 9) AS d FROM lookup l JOIN means m ON m.user_id = l.user_id),
+lengths AS (SELECT business_id, sqrt(sum(d * d)) AS length FROM deviations GROUP BY business_id HAVING sum(d * d) > 0),
+similar_pairs AS (
+    SELECT a.business_id, b.business_id AS similar_id, count(*) AS n_common,
+           round(sum(a.d * b.d) / (any_value(x.length) * any_value(y.length)), 9) AS similarity
+    FROM deviations a JOIN deviations b ON a.user_id = b.user_id AND a.business_id <> b.business_id
+    JOIN lengths x ON x.business_id = a.business_id JOIN lengths y ON y.business_id = b.business_id
+    GROUP BY a.business_id, b.business_id
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY similarity DESC, n_common DESC, similar_id)::INT AS rank
+    FROM similar_pairs WHERE similarity > 0
+)""",
+    "SELECT business_id, rank, similar_id, n_common, similarity FROM ranked WHERE rank <= 10",
+)
+
+# Every pair of ratings of a business within a day of each other.
+CLOSE_RATING_PAIRS = _with(
+    BASE_CTES + ", r AS (SELECT DISTINCT review_id, user_id, business_id, reviewed_at AS at FROM t WHERE reviewed_at IS NOT NULL)",
+    """SELECT a.business_id, least(a.at, b.at)::DATE AS day, count(*) AS n_pairs
+FROM r a JOIN r b ON a.business_id = b.business_id AND a.review_id < b.review_id AND a.user_id <> b.user_id
+    AND a.at <= b.at + INTERVAL 24 HOURS AND b.at <= a.at + INTERVAL 24 HOURS
+GROUP BY ALL""",
+)
+
+# Each business's strongest split of its ratings into earlier and later months.
+STRONGEST_MONTHLY_SPLITS = _with(
+    BASE_CTES
+    + """,
+r AS (SELECT business_id, rating, date_trunc('month', reviewed_at)::DATE AS month FROM t WHERE reviewed_at IS NOT NULL),
+splits AS (
+    SELECT s.business_id, s.month, count(*) FILTER (r.month < s.month) AS n_before, count(*) FILTER (r.month >= s.month) AS n_after,
+           avg(r.rating) FILTER (r.month < s.month) AS mean_before, avg(r.rating) FILTER (r.month >= s.month) AS mean_after
+    FROM (SELECT DISTINCT business_id, month FROM r) s JOIN r ON r.business_id = s.business_id GROUP BY s.business_id, s.month
+)""",
+    """SELECT * FROM splits WHERE n_before > 0
+QUALIFY row_number() OVER (PARTITION BY business_id
+    ORDER BY round(n_before * n_after / (n_before + n_after) * (mean_after - mean_before) ** 2, 9) DESC, month) = 1""",
+)
+
+# Lines by how often each export has them.
+EXPORT_LINE_CHANGES = """SELECT line, n_old, n_new, CASE WHEN n_old = 0 THEN 'added' WHEN n_new = 0 THEN 'removed' ELSE 'repeated' END AS change
+FROM (
+    SELECT line, count(*) FILTER (old) AS n_old, count(*) FILTER (NOT old) AS n_new
+    FROM (SELECT line, true AS old FROM clean_lines UNION ALL SELECT line, false FROM review_lines) GROUP BY line
+) WHERE n_old <> n_new"""
+
+QUERIES |= {
+    "point_in_time_features": EARLIER_RATINGS,
+    "similar_businesses": MOST_SIMILAR_BUSINESSES,
+    "close_rating_pairs": CLOSE_RATING_PAIRS,
+    "rating_shifts": STRONGEST_MONTHLY_SPLITS,
+    "export_line_changes": EXPORT_LINE_CHANGES,
+}
+
+
 def reference_sql() -> dict[str, str]:
     """Query name to its DuckDB statement."""
     return dict(QUERIES)

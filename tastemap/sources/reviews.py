@@ -16,6 +16,7 @@ from tastemap.functions import usable
 TRAIN_TABLE = "train_reviews"
 TEST_TABLE = "test_reviews"
 LINES_TABLE = "review_lines"
+CLEAN_LINES_TABLE = "clean_lines"
 
 REVIEW_COLUMNS = ["review_id", "user_id", "business_id", "rating", "reviewed_at"]
 

@@ -33,11 +33,18 @@ def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().getParent().toString() for status in found or [])
 
 
-def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
-    """All logged rows, one finished attempt per batch, with a ``batch`` column."""
-    attempts = {path.rsplit("/", 2)[1]: path for path in finished_folders(spark, f"{root}/batch=*/attempt=*")}
+def read_batch(spark: SparkSession, root: str, batch_id: int, schema: str) -> DataFrame:
+    """The logged rows of one batch; none if it logged nothing."""
+    attempts = finished_folders(spark, f"{root}/batch={int(batch_id)}/attempt=*")
+    return spark.read.schema(schema).parquet(attempts[-1]) if attempts else spark.createDataFrame([], schema)
+
+
+def read_batches(spark: SparkSession, root: str, schema: str | None = None, newest_only: bool = False) -> DataFrame:
+    """All logged rows, or those of the newest batch, one finished attempt per batch, with a ``batch`` column."""
+    attempts = {int(path.rsplit("/", 2)[1].removeprefix("batch=")): path for path in finished_folders(spark, f"{root}/batch=*/attempt=*")}
     if not attempts:
         if schema is None:
             raise FileNotFoundError(root)
         return spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("long"))
-    return spark.read.option("basePath", root).parquet(*attempts.values()).drop("attempt")
+    chosen = [attempts[max(attempts)]] if newest_only else attempts.values()
+    return spark.read.option("basePath", root).parquet(*chosen).drop("attempt")

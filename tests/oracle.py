@@ -14,7 +14,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("train_reviews", "test_reviews", "review_lines")
+TABLES = ("train_reviews", "test_reviews", "review_lines", "clean_lines")
 
 
 def data_root() -> str:

@@ -3,12 +3,13 @@
 import os
 
 from tastemap.__main__ import main, query_names
+from tastemap.plans import jobs
 
 
 def test_every_query_is_runnable_by_name():
     names = query_names()
-    assert len(names) == 69
     assert {"user_based_cf", "stream_error_metrics", "top_neighbours"} <= set(names)
+    assert all(callable(getattr(jobs, name)) and getattr(jobs, name).__doc__ for name in names)
 
 
 def test_unknown_name_is_refused():
