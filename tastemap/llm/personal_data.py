@@ -191,6 +191,8 @@ def redact(docs: DataFrame) -> DataFrame:
     # The text kept before a span, and the label unless the span continues another.
     part = F.struct("start", "end", "reached", "kind")
     parts = spans.where(F.col("end") > F.col("reached")).groupBy(ROW_KEY).agg(F.sort_array(F.collect_list(part)).alias("_parts"))
+    # Written first, so that Spark knows its size and can send a small table to the texts instead of moving these.
+    parts = stage_table(parts, "redactions")
     joined = keyed.join(parts, ROW_KEY, "left")
     cut = lambda a, b: F.substring(F.col("text"), (a + 1).cast("int"), F.greatest(b - a, F.lit(0)).cast("int"))
     label = lambda s: F.when(s["start"] >= s["reached"], F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise("")
