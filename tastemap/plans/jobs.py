@@ -38,11 +38,11 @@ from tastemap.operators.neighbourhood import (
     score_both_rules,
     score_requests,
 )
-from tastemap.plans import model_selection, pipelines
+from tastemap.plans import model_selection, pipelines, visit_ranking
 from tastemap.session import stage_table, work_path
 from tastemap.sources import export_lines as lines_ops
 from tastemap.sources.reviews import CLEAN_LINES_TABLE, LINES_TABLE, TEST_TABLE, TRAIN_TABLE, read_table, table_path, test_ratings, train_ratings
-from tastemap.sources.writers import CSV_SEPARATOR, SPACED_SEPARATOR, read_numbered_lines, write_predictions
+from tastemap.sources.writers import CSV_SEPARATOR, SPACED_SEPARATOR, read_numbered_lines, write_prediction_file
 from tastemap.streaming import jobs as stream
 from tastemap.streaming import monthly
 from tastemap.streaming.jobs import StreamPaths
@@ -443,6 +443,12 @@ def recommend_businesses(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     return decode_pairs(best, users, businesses).select("user_id", "rank", "business_id", "score")
 
 
+def implicit_cf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visit job: learns from visits alone, writes recommendations, returns how well held-out visits rank."""
+    train, test = read_table(spark, data_dir, TRAIN_TABLE), read_table(spark, data_dir, TEST_TABLE)
+    return visit_ranking.visit_job(spark, train, test, work_path(spark, "implicit_cf")).ranking
+
+
 def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of three models in each year of the train ratings, learned from the years before."""
     return model_selection.yearly_backtest(train_ratings(spark, data_dir))
@@ -540,13 +546,13 @@ def _stand_in_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_predictions_spaced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes 'user, business, prediction' lines sorted by user and business; returns them numbered."""
-    path = write_predictions(_stand_in_predictions(spark, data_dir), work_path(spark, "predictions_spaced"), SPACED_SEPARATOR)
+    path = write_prediction_file(_stand_in_predictions(spark, data_dir), work_path(spark, "predictions_spaced"), SPACED_SEPARATOR)
     return read_numbered_lines(spark, path)
 
 
 def write_predictions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes 'user,business,prediction' lines sorted by user and business; returns them numbered."""
-    path = write_predictions(_stand_in_predictions(spark, data_dir), work_path(spark, "predictions_csv"), CSV_SEPARATOR)
+    path = write_prediction_file(_stand_in_predictions(spark, data_dir), work_path(spark, "predictions_csv"), CSV_SEPARATOR)
     return read_numbered_lines(spark, path)
 
 

@@ -8,16 +8,16 @@ from fixtures import heldout_df, train_df
 from tastemap.operators import profiles as prof
 from tastemap.operators.ids import decode_pairs, dense_index, encode_ratings, id_dictionary
 from tastemap.operators.ordering import ranked
-from tastemap.sources.writers import read_numbered_lines, write_predictions
+from tastemap.sources.writers import read_numbered_lines, write_prediction_file, write_predictions
 
 PRED_SCHEMA = "user_id string, business_id string, prediction double"
 
 
-@pytest.mark.parametrize("sep,single", [(",", False), (", ", True)])
-def test_prediction_file_round_trip(spark, scratch, sep, single):
+@pytest.mark.parametrize("sep,write", [(",", write_predictions), (", ", write_prediction_file)])
+def test_prediction_file_round_trip(spark, scratch, sep, write):
     rows = [("u2", "b1", 3.5), ("u10", "b2", 4.0), ("u10", "b1", -1.0), ("a b", "x,y", 2.25), ("u2", "a", 1.0)]
     path = os.path.join(scratch, "out")
-    write_predictions(spark.createDataFrame(rows, PRED_SCHEMA).repartition(3), path, sep, single_file=single)
+    write(spark.createDataFrame(rows, PRED_SCHEMA).repartition(3), path, sep)
     got = [r["line"] for r in read_numbered_lines(spark, path).orderBy("line_no").collect()]
     expected = sorted(rows, key=lambda r: (r[0].encode(), r[1].encode()))
     assert got == [sep.join([u, b, repr(p)]) for u, b, p in expected]
@@ -33,6 +33,21 @@ def test_writer_never_replaces_existing_output(spark, scratch):
         write_predictions(preds, path)
 
 
+def test_one_prediction_file_replaces_the_last(spark, scratch):
+    folder = os.path.join(scratch, "out")
+    for count in (300, 5, 0, 40):
+        rows = [(f"u{i:03}", "b", float(i)) for i in range(count)]
+        write_prediction_file(spark.createDataFrame(rows, PRED_SCHEMA).repartition(4), folder)
+        assert [name for name in os.listdir(folder) if not name.endswith(".crc")] == ["predictions.txt"]
+        with open(os.path.join(folder, "predictions.txt")) as file:
+            assert file.read() == "".join(f"{u},{b},{p}\n" for u, b, p in rows)
+    with open(os.path.join(folder, "notes"), "w") as file:
+        file.write("kept")
+    with pytest.raises(FileExistsError):
+        write_prediction_file(spark.createDataFrame(rows, PRED_SCHEMA), folder)
+    assert sorted(name for name in os.listdir(folder) if not name.startswith(".")) == ["notes", "predictions.txt"]
+
+
 def test_dense_index_is_dense_and_in_byte_order(spark):
     values = spark.createDataFrame([(v,) for v in ["b", "a", "u10", "u2", "a", "é", "A", None]], "v string")
     got = dense_index(values, "v").orderBy("idx").collect()
