@@ -33,7 +33,8 @@ class WaveletMatrix:
             packed = np.packbits(ones, bitorder="little")
             planes[k, : len(packed)] = packed
             zeros[k] = len(ids) - int(np.count_nonzero(ones))
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            # Taking by position is several times faster than by a mask.
+            ids = np.concatenate([ids.take(np.flatnonzero(~ones)), ids.take(np.flatnonzero(ones))])
         blocks = np.bitwise_count(planes.reshape(levels, -1, BLOCK // 8)).sum(axis=2, dtype=np.int64)
         ranks = np.zeros((levels, blocks.shape[1] + 1), np.uint32)
         ranks[:, 1:] = np.cumsum(blocks, axis=1)
@@ -114,7 +115,7 @@ class WaveletMatrix:
         for k in reversed(range(self.levels)):
             ones = np.unpackbits(self.planes[k], count=self.n, bitorder="little").astype(bool)
             above = np.empty_like(values)
-            above[~ones] = values[: self.zeros[k]]
-            above[ones] = values[self.zeros[k] :] | values.dtype.type(1 << (self.levels - 1 - k))
+            above[np.flatnonzero(~ones)] = values[: self.zeros[k]]
+            above[np.flatnonzero(ones)] = values[self.zeros[k] :] | values.dtype.type(1 << (self.levels - 1 - k))
             values = above
         return values.astype(np.uint32)

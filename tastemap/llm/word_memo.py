@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 # Spark runs one task on each core, so the library's own threads would only compete.
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
-# Words remembered by one Python worker before the memo starts afresh.
+# Words remembered by one Python worker before it forgets the rarest ones.
 MAX_WORDS = 700_000
 # New words that the tokenizer gets at once.
 ENCODED_TOGETHER = 1000
@@ -69,13 +69,28 @@ class WordMemo:
         self.tokenizer, self.max_words, self.drops_spaces = load_tokenizer(path), max_words, drops_spaces
         names = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size(with_added_tokens=True))]
         self.opens_word = np.array([name.startswith(SPACE_LETTER) for name in names])
-        self._start_afresh()
-
-    def _start_afresh(self) -> None:
         self.noted: list[str] = []
         self.alone, self.spaced = _Indexes("", self.noted), _Indexes(" ", self.noted)
         self.ids = np.empty(0, np.uint32)
-        self.begins, self.sizes = np.empty(0, np.int64), np.empty(0, np.int64)
+        self.begins, self.sizes, self.uses = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def _forget(self) -> None:
+        """Keeps the words used most, up to half of what the memo may hold."""
+        least = 2
+        while np.count_nonzero(self.uses >= least) > self.max_words // 2:
+            least *= 2
+        kept = self.uses >= least
+        number = np.cumsum(kept) - 1
+        self.noted = [""] * int(np.count_nonzero(kept))
+        for name in ("alone", "spaced"):
+            words: _Indexes = getattr(self, name)
+            fewer = _Indexes(words.lead, self.noted)
+            fewer.update((word, int(number[i])) for word, i in words.items() if kept[i])
+            setattr(self, name, fewer)
+        begins, self.sizes = self.begins[kept], self.sizes[kept]
+        self.begins = np.cumsum(self.sizes) - self.sizes
+        self.ids = self.ids[np.repeat(begins - self.begins, self.sizes) + np.arange(int(self.sizes.sum()))]
+        self.uses = np.zeros(len(self.sizes), np.int64)
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -124,7 +139,7 @@ class WordMemo:
         A part is a pair: words that stand alone, then words that follow a space.
         """
         if len(self.noted) > self.max_words:
-            self._start_afresh()
+            self._forget()
         indexes = []
         for alone, spaced in parts:
             indexes.append(np.fromiter(map(self.alone.__getitem__, alone), np.int64, len(alone)))
@@ -133,6 +148,9 @@ class WordMemo:
         if not parts:
             return np.empty(0, np.uint32), np.empty(0, np.int64)
         words = np.concatenate(indexes)
+        uses = np.bincount(words, minlength=len(self.sizes))
+        uses[: len(self.uses)] += self.uses
+        self.uses = uses
         begins, sizes = self.begins[words], self.sizes[words]
         ends = np.cumsum(sizes)
         total = int(ends[-1]) if len(ends) else 0
