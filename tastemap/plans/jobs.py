@@ -297,6 +297,12 @@ def user_based_cf_symmetric(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.predictions
 
 
+def item_based_cf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The item-based job: writes predictions from similar businesses and reports; returns the predictions."""
+    train, test = _train_test(spark, data_dir)
+    return pipelines.item_based_cf_job(spark, train, test, work_path(spark, "item_based_cf")).predictions
+
+
 def join_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test row with the neighbourhood prediction of its pair."""
     train, test = _train_test(spark, data_dir)

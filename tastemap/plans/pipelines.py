@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tastemap.operators import als as als_ops
 from tastemap.operators.evaluation import absolute_errors, join_actuals, report
 from tastemap.operators.ids import encode_ratings, from_codes, ordered_codes, to_codes
+from tastemap.operators.item_neighbourhood import predict_from_items
 from tastemap.operators.neighbourhood import score_pairs
 from tastemap.operators.profiles import (
     pair_table,
@@ -140,6 +141,28 @@ def user_based_cf_job(
     return UserCFResult(predictions, scored_pairs, rows, figures, lines, prediction_path, seconds)
 
 
+@dataclass
+class ItemCFResult:
+    predictions: DataFrame
+    scored_rows: DataFrame
+    report: dict
+    lines: list[str]
+    prediction_path: str
+
+
+def item_based_cf_job(spark: SparkSession, train: DataFrame, test: DataFrame, out_dir: str, emit: Logger = print) -> ItemCFResult:
+    """Predict every test pair from the user's ratings of similar businesses, write the file, report errors."""
+    predictions = _materialise(predict_from_items(train, test), f"{out_dir}/predictions_table")
+    prediction_path = write_predictions(predictions, f"{out_dir}/predictions", CSV_SEPARATOR)
+    rows = absolute_errors(join_actuals(test, predictions))
+    figures = report(rows).collect()[0].asDict()
+    lines = bucket_lines(figures)
+    lines += [RMSE_LINE.format(value=shortest_text(figures["rmse"])), SCORED_ROWS_LINE.format(n=figures["n"])]
+    for line in lines:
+        emit(line)
+    return ItemCFResult(predictions, rows, figures, lines, prediction_path)
+
+
 @dataclass
 class ModelCFResult:
     predictions: DataFrame
@@ -250,11 +273,13 @@ def text_lines(spark: SparkSession, lines: list[str]) -> DataFrame:
 
 
 __all__ = [
+    "ItemCFResult",
     "ModelCFResult",
     "ParsedExport",
     "SimilarityResult",
     "UserCFResult",
     "coded_scores",
+    "item_based_cf_job",
     "model_based_cf_job",
     "parse_export",
     "preview",

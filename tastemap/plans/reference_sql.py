@@ -345,6 +345,27 @@ ranked AS (
     "SELECT business_id, rank, similar_id, n_common, similarity FROM ranked WHERE rank <= 10",
 )
 
+# Each requested pair from the user's ratings of all similar businesses.
+ITEM_BASED_PREDICTIONS = _with(
+    BASE_CTES
+    + """,
+deviations AS (SELECT l.user_id, l.business_id, round(l.r - m.m, 9) AS d FROM lookup l JOIN means m ON m.user_id = l.user_id),
+lengths AS (SELECT business_id, sqrt(sum(d * d)) AS length FROM deviations GROUP BY business_id HAVING sum(d * d) > 0),
+similar_pairs AS (
+    SELECT a.business_id AS i, b.business_id AS j, round(sum(a.d * b.d) / (any_value(x.length) * any_value(y.length)), 9) AS s
+    FROM deviations a JOIN deviations b ON a.user_id = b.user_id AND a.business_id <> b.business_id
+    JOIN lengths x ON x.business_id = a.business_id JOIN lengths y ON y.business_id = b.business_id
+    GROUP BY a.business_id, b.business_id
+),
+offsets AS (
+    SELECT rq.user_id, rq.business_id, sum(p.s * d.d) / sum(abs(p.s)) AS o
+    FROM requests rq JOIN deviations d ON d.user_id = rq.user_id JOIN similar_pairs p ON p.i = rq.business_id AND p.j = d.business_id AND p.s <> 0
+    GROUP BY rq.user_id, rq.business_id
+)""",
+    """SELECT rq.user_id, rq.business_id, least(5.0, greatest(0.0, coalesce(m.m + coalesce(o.o, 0), 0))) AS prediction
+FROM requests rq LEFT JOIN means m ON m.user_id = rq.user_id LEFT JOIN offsets o ON o.user_id = rq.user_id AND o.business_id = rq.business_id""",
+)
+
 # Every pair of ratings of a business within a day of each other.
 CLOSE_RATING_PAIRS = _with(
     BASE_CTES + ", r AS (SELECT DISTINCT review_id, user_id, business_id, reviewed_at AS at FROM t WHERE reviewed_at IS NOT NULL)",
@@ -379,6 +400,7 @@ FROM (
 QUERIES |= {
     "point_in_time_features": EARLIER_RATINGS,
     "similar_businesses": MOST_SIMILAR_BUSINESSES,
+    "item_based_cf": ITEM_BASED_PREDICTIONS,
     "close_rating_pairs": CLOSE_RATING_PAIRS,
     "rating_shifts": STRONGEST_MONTHLY_SPLITS,
     "export_line_changes": EXPORT_LINE_CHANGES,
