@@ -3,8 +3,10 @@
 Markup is stripped to one line of text for each block of the page. Summed over
 a sliding window of lines, text lengths surge where the article begins and
 dive where it ends; the text between is kept. Lines of menus, adverts and
-other page furniture count as empty and never return. Elements that the page
-marks as its article weigh more, but text outside them is measured all the same.
+other page furniture count as empty and never return. Once the dense text is found,
+everything between the article's first and last line belongs to it, such as a
+list of links between two paragraphs. Elements that the page marks as its
+article weigh more, but text outside them is measured all the same.
 Lines whose names only hint at furniture weigh less and must be dense themselves.
 """
 
@@ -12,6 +14,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -34,8 +37,8 @@ _RAW = "script|style|textarea|title"
 # Skipped up to their end tag. Without one, only the tag itself is.
 _EMBEDDED = frozenset("noscript template select button iframe object svg math canvas audio video".split())
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_RAW})\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*+>.*?(?:</\1\b[^>]*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>|<[!?/][^>]*>",
+    rf"<!--.*?(?:-->|(?P<open_comment>\Z))|<(?P<raw>{_RAW})\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*+>.*?(?:</(?P=raw)\b[^>]*>|(?P<open_raw>\Z))"
+    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"([a-z-]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
@@ -47,6 +50,8 @@ _BLOCKS = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _SPACES = frozenset("br td th".split())
+# Elements that hold the blocks of one piece of writing side by side.
+_HOLDERS = frozenset("article blockquote center div main section td".split())
 _FURNITURE = frozenset("nav aside footer form menu dialog head fieldset".split())
 _ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar form".split())
 # A class or id made up of these words names page furniture.
@@ -73,6 +78,7 @@ class Line(NamedTuple):
     furniture: bool
     doubtful: bool  # inside an element whose name hints at furniture
     article: int  # number of the element around it that the page itself marks as an article, or 0
+    holder: int  # number of the innermost element around it that holds blocks, or 0
 
 
 def _kind(tag: str, attributes: str, inside_article: bool) -> tuple[bool, bool, bool]:
@@ -104,12 +110,12 @@ def _embedded_ends(tags: list[re.Match]) -> dict[int, int]:
     ends: dict[int, int] = {}
     open_: dict[str, list[int]] = {}
     for i, found in enumerate(tags):
-        tag = (found[3] or "").lower()
+        tag = (found["tag"] or "").lower()
         if tag not in _EMBEDDED:
             continue
         begun = open_.setdefault(tag, [])
-        if not found[2]:
-            if tag not in ("svg", "math") or not found[4].endswith("/"):
+        if not found["close"]:
+            if tag not in ("svg", "math") or not found["attributes"].endswith("/"):
                 begun.append(i)
         elif begun:
             ends[begun.pop()] = i
@@ -119,9 +125,10 @@ def _embedded_ends(tags: list[re.Match]) -> dict[int, int]:
 def page_lines(page: str) -> list[Line]:
     """The blocks of a page in order, each with its white space turned into single spaces."""
     lines: list[Line] = []
-    # Open elements: name, whether they or an outer one are furniture or doubtful, and the number of the article they are in.
-    open_: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]
-    articles = 0
+    # Open elements: name, whether they or an outer one are furniture or doubtful, and the numbers of the article and holder they are in.
+    open_: list[tuple[str, bool, bool, int, int]] = [("", False, False, 0, 0)]
+    names: Counter[str] = Counter()
+    articles = holders = 0
     parts: list[str] = []
     linked, links, at = 0, 0, 0
 
@@ -129,8 +136,8 @@ def page_lines(page: str) -> list[Line]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            _, furniture, doubtful, article = open_[-1]
-            lines.append(Line(text, 0 if furniture else max(0, len(text) - linked), furniture, doubtful, article))
+            _, furniture, doubtful, article, holder = open_[-1]
+            lines.append(Line(text, 0 if furniture else max(0, len(text) - linked), furniture, doubtful, article, holder))
         parts.clear()
         linked = 0
 
@@ -140,13 +147,19 @@ def page_lines(page: str) -> list[Line]:
         if links:
             linked += len(" ".join(text.split()))
 
-    tags = list(_MARKUP.finditer(page))
+    def close() -> str:
+        name = open_.pop()[0]
+        names[name] -= 1
+        return name
+
+    # No tag ends behind the last ">", so unclosed ones there are not looked for.
+    tags = list(_MARKUP.finditer(page, 0, page.rfind(">") + 1))
     embedded, last = _embedded_ends(tags), -1
     for i, found in enumerate(tags):
         if i <= last:
             continue
         add(page[at : found.start()])
-        tag = (found[3] or "").lower()
+        tag = (found["tag"] or "").lower()
         last = embedded.get(i, i)
         at = tags[last].end()
         if not tag or tag in _EMBEDDED:
@@ -154,26 +167,24 @@ def page_lines(page: str) -> list[Line]:
         if tag in _SPACES:
             parts.append(" ")
         if tag == "a":
-            links = 0 if found[2] else 1
+            links = 0 if found["close"] else 1
         block = tag in _BLOCKS
-        if found[2]:
-            if block or any(element[0] == tag for element in open_):
+        if found["close"]:
+            if block or names[tag]:
                 if block or open_[-1][1] or open_[-1][2]:
                     end_line()
-                for i in range(len(open_) - 1, 0, -1):
-                    if open_[i][0] == tag:
-                        del open_[i:]
-                        break
+                while names[tag] and close() != tag:
+                    pass
             continue
         if block:
             end_line()
             if open_[-1][0] == "p" or tag == "li" and open_[-1][0] == "li":
-                open_.pop()
+                close()
         if tag in _VOID:
             continue
-        _, furniture, doubtful, article = open_[-1]
-        if block or found[4].strip():
-            own_furniture, own_doubt, own_article = _kind(tag, found[4], article > 0)
+        _, furniture, doubtful, article, holder = open_[-1]
+        if block or found["attributes"].strip():
+            own_furniture, own_doubt, own_article = _kind(tag, found["attributes"], article > 0)
             # The parts of an article belong to it; an article inside another is one of its own.
             if own_article and (tag == "article" or not article):
                 articles += 1
@@ -181,8 +192,13 @@ def page_lines(page: str) -> list[Line]:
             if block or own_furniture or own_doubt:
                 if not block:
                     end_line()
-                open_.append((tag, furniture or own_furniture, doubtful or own_doubt, article))
-    add(page[at:])
+                if tag in _HOLDERS:
+                    holders += 1
+                    holder = holders
+                open_.append((tag, furniture or own_furniture, doubtful or own_doubt, article, holder))
+                names[tag] += 1
+    if not tags or tags[-1]["open_comment"] is None and tags[-1]["open_raw"] is None:
+        add(page[at:].partition("<!--")[0])
     end_line()
     return lines
 
@@ -197,6 +213,26 @@ def surges(weights: np.ndarray) -> tuple[list[tuple[int, int]], np.ndarray]:
     return stretches, np.array([sums[surge:dive].max() for surge, dive in zip(edges[::2], edges[1::2])])
 
 
+def whole_articles(lines: list[Line], text: np.ndarray, dense: np.ndarray) -> np.ndarray:
+    """The dense lines and all between the first and last line of the articles that they belong to.
+
+    An article is an element marked as one, or the element that holds dense
+    lines side by side with others. Where the page has neither, it reaches from
+    the first dense line to the last. ``text`` marks lines with text of their own.
+    """
+    whole = dense.copy()
+    articles = np.array([line.article for line in lines])
+    for groups in (articles, np.array([line.holder for line in lines])):
+        places = np.flatnonzero(text & (dense | (groups > 0)))
+        first, last = np.full(groups.max() + 1, len(lines)), np.zeros(groups.max() + 1, np.int64)
+        np.minimum.at(first, groups[places], places)
+        np.maximum.at(last, groups[places], places + 1)
+        for group in np.unique(groups[text & dense]):
+            a, b = first[group], last[group]
+            whole[a:b] |= articles[a:b] == articles[a]
+    return whole
+
+
 def main_text(page: str) -> str:
     """Text between the surges and dives of a page's line lengths, one block a line."""
     lines = page_lines(page)
@@ -214,19 +250,18 @@ def main_text(page: str) -> str:
                 thin[a:b] = False
         shown &= ~thin
         stretches, densest = surges(np.where(thin, 0, weights))
-    dense = densest >= SURGE_SHARE * densest.max()
-    # An article that holds a dense stretch is kept with its thinner ones, such as a last line behind an advert.
-    articles = {line.article for (a, b), kept in zip(stretches, dense) if kept for line in lines[a:b] if line.weight} - {0}
-    kept = []
-    for (a, b), whole in zip(stretches, dense):
-        kept += [line.text for line, show in zip(lines[a:b], shown[a:b]) if show and (whole or line.article in articles)]
-    return "\n".join(kept)
+    dense = np.zeros(len(lines), bool)
+    for (a, b), most in zip(stretches, densest):
+        dense[a:b] = most >= SURGE_SHARE * densest.max()
+    kept = shown & whole_articles(lines, shown & (weights > 0), dense)
+    return "\n".join(line.text for line, keep in zip(lines, kept) if keep)
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, the article's ``text`` and its length ``n_chars`` for every page.
 
-    A page that is null, empty or without an article has an empty text.
+    A page that is null, empty or without an article has an empty text. Pages
+    that repeat are each extracted; an empty table gives an empty table.
     """
 
     def rows(keys: list, texts: list[str]) -> list:
