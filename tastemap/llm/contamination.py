@@ -19,8 +19,6 @@ from tastemap.session import stage_table
 WINDOW_WORDS = 10
 # Lists that a place must stand in before all words of its window are looked up.
 RAREST = 2
-# Up to this many documents with possible places are sent to all executors, instead of sending the lists to them.
-SENT_DOCS = 2_000_000
 # Stands behind the last word of a text, so its position is the text's length; no word can equal it.
 END = " "
 
@@ -89,8 +87,7 @@ def find_windows(postings: DataFrame, windows: DataFrame, slack: int = 0) -> Dat
     few = rarest.withColumn("all_bits", F.expr(f"least(all_bits, shiftleft(1L, {RAREST}) - 1)")).drop("rank")
     places = stage_table(_standing(places, few, rare_lists, slack), "places")
     possible = stage_table(places.select("doc_id").distinct(), "possible-documents")
-    few_docs = possible.count() <= SENT_DOCS
-    near = postings.join(F.broadcast(possible) if few_docs else possible, "doc_id", "left_semi")
+    near = postings.join(possible, "doc_id", "left_semi")
     return _standing(places, ranked.drop("rank"), near, slack)
 
 
