@@ -37,7 +37,7 @@ CANDIDATE_DIGITS = 5
 
 ROUNDS = 3
 CONFIDENCE = 0.9
-# Different seeds that a pattern needs before it may score strings.
+# Different seeds, or strings as sure as these, that a pattern needs before it may score strings.
 SUPPORT = 5
 
 
@@ -53,8 +53,8 @@ def _matches(text: Column, pattern: str, kind: str) -> Column:
             i.alias("index"),
             x["value"].alias("value"),
             F.length(x["gap"]).alias("gap"),
-            F.regexp_extract(F.right(x["gap"], F.lit(60)), r"(\S+)\s*$", 1).alias("left"),
-            F.regexp_extract(F.left(x["next"], F.lit(60)), r"^\s*(\S+)", 1).alias("right"),
+            F.regexp_extract(x["gap"], r"(?<!\S)(\S++)\s*+$", 1).alias("left"),
+            F.regexp_extract(x["next"], r"^\s*+(\S++)", 1).alias("right"),
         ),
     )
 
@@ -110,23 +110,22 @@ def contexts(strings: DataFrame) -> DataFrame:
     return strings.where("left <> ''").withColumn("pattern", F.explode(patterns))
 
 
-def score_strings(slots: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def score_strings(slots: DataFrame, confidence: float = CONFIDENCE, rounds: int = ROUNDS) -> DataFrame:
     """Scores ``(pattern, kind)`` over the graph of patterns and the distinct strings in their slots.
 
     ``slots`` has ``pattern``, ``value`` and ``kind``; the kind of a string that
-    is no seed is ``candidate``.
+    is no seed is ``candidate``. A string that scores ``confidence`` supports
+    patterns like a seed, so what one round discovers leads to new patterns in the next.
     """
     edges = slots.groupBy("pattern", "value").agg(F.min(F.when(F.col("kind") != "candidate", F.col("kind"))).alias("seed"))
     edges = stage_table(edges, "pattern-strings")
     sizes = edges.groupBy("pattern").agg(F.count("*").alias("strings"))
     seeds = edges.where("seed is not null").select("pattern", "value", F.col("seed").alias("kind"), F.lit(1.0).alias("score"))
-    supported = seeds.groupBy("pattern", "kind").agg(F.count("*").alias("seeds")).where(F.col("seeds") >= SUPPORT)
-    supported = stage_table(supported.join(sizes, "pattern"), "patterns")
     open_ = edges.where("seed is null").select("pattern", "value")
-    scored, patterns = seeds, supported
+    scored = seeds
     for _ in range(rounds):
-        sums = scored.groupBy("pattern", "kind").agg(F.sum("score").alias("sum"))
-        patterns = supported.join(sums, ["pattern", "kind"]).withColumn("confidence", F.col("sum") / (F.col("strings") + 1))
+        sums = scored.groupBy("pattern", "kind").agg(F.sum("score").alias("sum"), F.count_if(F.col("score") >= confidence).alias("support"))
+        patterns = sums.where(F.col("support") >= SUPPORT).join(sizes, "pattern").withColumn("confidence", F.col("sum") / (F.col("strings") + 1))
         patterns = stage_table(patterns.select("pattern", "kind", "confidence"), "pattern-scores")
         best = open_.join(patterns, "pattern").groupBy("value", "kind").agg(F.max("confidence").alias("score"))
         scored = seeds.unionByName(open_.join(best, "value"))
@@ -149,7 +148,7 @@ def find_personal_data(docs: DataFrame, confidence: float = CONFIDENCE) -> tuple
     groups = open_.where("kind = 'groups'")
     open_ = _apart(open_.where("kind = 'candidate'"), groups).unionByName(groups.withColumn("kind", F.lit("candidate")))
     slots = stage_table(contexts(base.unionByName(open_)), "slots")
-    patterns = score_strings(slots).where(F.col("confidence") >= confidence)
+    patterns = score_strings(slots, confidence).where(F.col("confidence") >= confidence)
     found = slots.where("kind = 'candidate'").drop("kind").join(patterns, "pattern")
     # The kind of its surest pattern; of equals the first by name.
     found = found.groupBy("row", "start", "end").agg(F.min(F.struct(-F.col("confidence"), "kind"))["kind"].alias("kind"))
