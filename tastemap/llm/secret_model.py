@@ -9,24 +9,23 @@ from __future__ import annotations
 
 import numpy as np
 
-BEFORE, HEAD, TAIL, BEHIND = 24, 32, 16, 16
-WIDTH = BEFORE + HEAD + TAIL + BEHIND
+BEFORE, INSIDE, BEHIND = 24, 48, 16
+WIDTH = BEFORE + INSIDE + BEHIND
 CHARACTERS = 98  # printable ASCII, one for anything else, one for no text
 VECTOR, KERNEL, FILTERS = 8, 5, 24
 
 
 def view(before: str, candidate: str, behind: str) -> np.ndarray:
-    """Character numbers of a candidate in its context; of a long candidate both ends."""
-    tail = candidate[HEAD:][-TAIL:]
-    text = f"{before[-BEFORE:]:\0>{BEFORE}}{candidate[:HEAD]:\0<{HEAD}}{tail:\0<{TAIL}}{behind[:BEHIND]:\0<{BEHIND}}"
+    """Character numbers of a string of up to ``INSIDE`` characters in its context."""
+    text = f"{before[-BEFORE:]:\0>{BEFORE}}{candidate:\0<{INSIDE}}{behind[:BEHIND]:\0<{BEHIND}}"
     points = np.frombuffer(text.encode("utf-32-le", "replace"), "<u4").astype(np.int64)
-    return np.where(points == 0, 97, np.where((points >= 32) & (points < 127), points - 32, 96)).astype(np.int16)
+    return np.where(points == 0, 97, np.where((points >= 32) & (points < 127), points - 32, 96)).astype(np.uint8)
 
 
 class SecretModel:
     """Weights, the calibration of the output and the threshold of a finding."""
 
-    REGIONS = ((0, BEFORE), (BEFORE, BEFORE + HEAD + TAIL), (BEFORE + HEAD + TAIL, WIDTH))
+    REGIONS = ((0, BEFORE), (BEFORE, BEFORE + INSIDE), (BEFORE + INSIDE, WIDTH))
 
     def __init__(self, seed: int = 11):
         random = np.random.default_rng(seed)
@@ -65,13 +64,13 @@ class SecretModel:
         bias = back.reshape(len(views), -1, FILTERS).sum(axis=(0, 1))
         return {"vectors": vectors, "kernel": kernel, "bias": bias, "out": held["strongest"].T @ error, "out_bias": error.sum(keepdims=True)}
 
-    def fit(self, views: np.ndarray, labels: np.ndarray, rounds: int = 6, batch: int = 128, rate: float = 0.01, seed: int = 5) -> None:
-        """Adam over shuffled batches."""
+    def fit(self, views: np.ndarray, labels: np.ndarray, steps: int = 300, batch: int = 128, rate: float = 0.01, seed: int = 5) -> None:
+        """Adam over shuffled batches, in whole rounds of at least ``steps`` batches together."""
         random = np.random.default_rng(seed)
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         square = {k: np.zeros_like(v) for k, v in self.weights.items()}
         step = 0
-        for _ in range(rounds):
+        while step < steps:
             order = random.permutation(len(views))
             for begin in range(0, len(order), batch):
                 step += 1
@@ -86,13 +85,18 @@ class SecretModel:
         logits = self._forward(views)[0].astype(np.float64)
         # Smoothed targets keep the curve finite when the classes part cleanly.
         targets = np.where(labels > 0, (labels.sum() + 1) / (labels.sum() + 2), 1 / (len(labels) - labels.sum() + 2))
-        parameters = np.array([1.0, 0.0])
+        design = np.stack([logits, np.ones_like(logits)])
+        start = parameters = np.array([1.0, 0.0])
+        loss = lambda p: np.logaddexp(0, p @ design).sum() - targets @ (p @ design) + 5e-4 * ((p - start) ** 2).sum()
         for _ in range(50):
-            chance = 1 / (1 + np.exp(-np.clip(parameters[0] * logits + parameters[1], -30, 30)))
-            design = np.stack([logits, np.ones_like(logits)])
-            slope = design @ (chance - targets) + 1e-3 * (parameters - [1, 0])
+            chance = 1 / (1 + np.exp(-np.clip(parameters @ design, -30, 30)))
+            slope = design @ (chance - targets) + 1e-3 * (parameters - start)
             curve = (design * chance * (1 - chance)) @ design.T + 1e-3 * np.eye(2)
-            parameters = parameters - np.linalg.solve(curve, slope)
+            step = np.linalg.solve(curve, slope)
+            # Far from the best curve a whole step may overshoot it.
+            while np.abs(step).max() > 1e-9 and loss(parameters - step) > loss(parameters):
+                step /= 2
+            parameters = parameters - step
         self.scale, self.shift = parameters
         found = np.sort(self.chances(views)[labels > 0])
         self.threshold = float(found[int((1 - recall) * len(found))])
