@@ -41,6 +41,7 @@ from tastemap.operators.neighbourhood import (
 from tastemap.plans import model_selection, pipelines, visit_ranking
 from tastemap.session import stage_table, work_path
 from tastemap.sources import export_lines as lines_ops
+from tastemap.sources.rating_store import RatingStore, add_delivery, compare_deliveries
 from tastemap.sources.reviews import CLEAN_LINES_TABLE, LINES_TABLE, TEST_TABLE, TRAIN_TABLE, read_table, table_path, test_ratings, train_ratings
 from tastemap.sources.writers import CSV_SEPARATOR, SPACED_SEPARATOR, read_numbered_lines, write_prediction_file
 from tastemap.streaming import jobs as stream
@@ -486,6 +487,15 @@ def rating_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return cube_of(train_ratings(spark, data_dir))
 
 
+def rating_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the train ratings by user, adds the test ratings, and compares each user's ratings in both."""
+    path = work_path(spark, "rating_store")
+    store = RatingStore(path.rsplit("/", 1)[1].replace("-", "_"), path)
+    add_delivery(store, train_ratings(spark, data_dir), "train")
+    add_delivery(store, test_ratings(spark, data_dir), "test")
+    return compare_deliveries(spark, store, "train", "test")
+
+
 def rating_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month in which each business's mean train rating shifted most."""
     return shifts_of(train_ratings(spark, data_dir))
