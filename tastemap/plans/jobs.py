@@ -38,14 +38,14 @@ from tastemap.operators.neighbourhood import (
     score_both_rules,
     score_requests,
 )
-from tastemap.plans import model_selection, pipelines, visit_ranking
+from tastemap.plans import blending, model_selection, pipelines, visit_ranking
 from tastemap.session import stage_table, work_path
 from tastemap.sources import export_lines as lines_ops
 from tastemap.sources.rating_store import RatingStore, add_delivery, compare_deliveries
 from tastemap.sources.reviews import CLEAN_LINES_TABLE, LINES_TABLE, TEST_TABLE, TRAIN_TABLE, read_table, table_path, test_ratings, train_ratings
 from tastemap.sources.writers import CSV_SEPARATOR, SPACED_SEPARATOR, read_numbered_lines, write_prediction_file
 from tastemap.streaming import jobs as stream
-from tastemap.streaming import monthly
+from tastemap.streaming import bursts, monthly
 from tastemap.streaming.jobs import StreamPaths
 
 # ---------------------------------------------------------------- profiles
@@ -304,6 +304,17 @@ def item_based_cf(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipelines.item_based_cf_job(spark, train, test, work_path(spark, "item_based_cf")).predictions
 
 
+def bias_based_cf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline job: predicts from how users and businesses lean from the mean rating; returns the predictions."""
+    train, test = _train_test(spark, data_dir)
+    return pipelines.bias_based_cf_job(spark, train, test, work_path(spark, "bias_based_cf")).predictions
+
+
+def blended_cf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blending job: three models and their mix, weighed by their errors on the latest year."""
+    return blending.blend_job(*_train_test(spark, data_dir), work_path(spark, "blended_cf")).predictions
+
+
 def join_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test row with the neighbourhood prediction of its pair."""
     train, test = _train_test(spark, data_dir)
@@ -627,3 +638,10 @@ def stream_monthly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = _stream_paths(spark, "stream_monthly_ratings")
     monthly.maintain_monthly_ratings(spark, table_path(data_dir, TRAIN_TABLE), paths)
     return monthly.monthly_ratings(spark, paths)
+
+
+def stream_rating_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports users who rate many businesses in quick succession from streamed train rows; returns the bursts that stand."""
+    paths = _stream_paths(spark, "stream_rating_bursts")
+    bursts.maintain_rating_bursts(spark, table_path(data_dir, TRAIN_TABLE), paths)
+    return bursts.rating_bursts(spark, paths)

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from tastemap.operators import als as als_ops
 from tastemap.operators.evaluation import absolute_errors, join_actuals, report
-from tastemap.operators.ids import encode_ratings, from_codes, ordered_codes, to_codes
+from tastemap.operators.ids import dense_index, encode_ratings, from_codes, ordered_codes, to_codes
 from tastemap.operators.item_neighbourhood import predict_from_items
+from tastemap.operators.leanings import PENALTY, fit_leanings, predict_from_leanings
 from tastemap.operators.neighbourhood import score_pairs
 from tastemap.operators.profiles import (
     pair_table,
@@ -123,7 +124,7 @@ def user_based_cf_job(
     requests = _materialise(request_pairs(test), f"{out_dir}/requests")
     scored = coded_scores(pairs, requests, mode, out_dir)
     scored_pairs = _materialise(scored, f"{out_dir}/scored_pairs")
-    n_users = scored_pairs.sparkSession.read.parquet(f"{out_dir}/train_pairs").select("user_id").distinct().count()
+    n_users = spark.read.parquet(f"{out_dir}/coded_means").count()
     predictions = scored_pairs.select("user_id", "business_id", "prediction")
     prediction_path = write_predictions(predictions, f"{out_dir}/predictions", CSV_SEPARATOR)
     rows = absolute_errors(join_actuals(test, predictions))
@@ -142,7 +143,7 @@ def user_based_cf_job(
 
 
 @dataclass
-class ItemCFResult:
+class PredictionResult:
     predictions: DataFrame
     scored_rows: DataFrame
     report: dict
@@ -150,9 +151,9 @@ class ItemCFResult:
     prediction_path: str
 
 
-def item_based_cf_job(spark: SparkSession, train: DataFrame, test: DataFrame, out_dir: str, emit: Logger = print) -> ItemCFResult:
-    """Predict every test pair from the user's ratings of similar businesses, write the file, report errors."""
-    predictions = _materialise(predict_from_items(train, test), f"{out_dir}/predictions_table")
+def _write_and_judge(predictions: DataFrame, test: DataFrame, out_dir: str, emit: Logger) -> PredictionResult:
+    """Write the predictions as a table and as text, and report their errors over the test rows."""
+    predictions = _materialise(predictions, f"{out_dir}/predictions_table")
     prediction_path = write_predictions(predictions, f"{out_dir}/predictions", CSV_SEPARATOR)
     rows = absolute_errors(join_actuals(test, predictions))
     figures = report(rows).collect()[0].asDict()
@@ -160,7 +161,32 @@ def item_based_cf_job(spark: SparkSession, train: DataFrame, test: DataFrame, ou
     lines += [RMSE_LINE.format(value=shortest_text(figures["rmse"])), SCORED_ROWS_LINE.format(n=figures["n"])]
     for line in lines:
         emit(line)
-    return ItemCFResult(predictions, rows, figures, lines, prediction_path)
+    return PredictionResult(predictions, rows, figures, lines, prediction_path)
+
+
+def item_based_cf_job(spark: SparkSession, train: DataFrame, test: DataFrame, out_dir: str, emit: Logger = print) -> PredictionResult:
+    """Predict every test pair from the user's ratings of similar businesses, write the file, report errors."""
+    return _write_and_judge(predict_from_items(train, test), test, out_dir, emit)
+
+
+def bias_based_cf_job(
+    spark: SparkSession, train: DataFrame, test: DataFrame, out_dir: str, penalty: float = PENALTY, emit: Logger = print
+) -> PredictionResult:
+    """Predict every test pair from the mean rating and how its user and business lean from it.
+
+    The leanings are written to ``user_leanings`` and ``business_leanings``.
+    """
+    users = _materialise(dense_index(train, "user_id"), f"{out_dir}/user_codes")
+    businesses = _materialise(dense_index(train, "business_id"), f"{out_dir}/business_codes")
+    coded = encode_ratings(train.select("user_id", "business_id", "rating"), users, businesses)
+    mean, of_users, of_businesses = fit_leanings(coded, penalty)
+    of_users = of_users.join(users.withColumnRenamed("idx", "user_idx"), "user_idx").select("user_id", "leaning")
+    of_businesses = of_businesses.join(businesses.withColumnRenamed("idx", "business_idx"), "business_idx").select("business_id", "leaning")
+    of_users = _materialise(of_users, f"{out_dir}/user_leanings")
+    of_businesses = _materialise(of_businesses, f"{out_dir}/business_leanings")
+    asked = test.select("user_id", "business_id").distinct()
+    predictions = predict_from_leanings(asked, mean, of_users, of_businesses, "user_id", "business_id")
+    return _write_and_judge(predictions.select("user_id", "business_id", "prediction"), test, out_dir, emit)
 
 
 @dataclass
@@ -273,11 +299,12 @@ def text_lines(spark: SparkSession, lines: list[str]) -> DataFrame:
 
 
 __all__ = [
-    "ItemCFResult",
     "ModelCFResult",
     "ParsedExport",
+    "PredictionResult",
     "SimilarityResult",
     "UserCFResult",
+    "bias_based_cf_job",
     "coded_scores",
     "item_based_cf_job",
     "model_based_cf_job",
