@@ -1,5 +1,7 @@
 """Neighbourhood CF on the small hand-made tables and on edge cases."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from tastemap.operators import evaluation as ev
 from tastemap.operators import profiles as prof
 from tastemap.operators import similarity as sim
 from tastemap.operators.neighbourhood import predictions, raw_predictions, score_requests
+from tastemap.plans import jobs
 
 
 def rounded(rows, digits=6):
@@ -144,3 +147,9 @@ def test_blank_padded_ids_are_distinct(spark):
     rows = [("u1", "b1", 4.0), ("u1 ", "b1", 2.0), ("U1", "b1", 3.0)]
     assert prof.user_count(train_df(spark, rows)).collect()[0][0] == 3
     reviews(spark, rows, "x")
+
+
+@pytest.mark.parametrize("name", ["symmetric_scored_rows", "user_cf_raw_symmetric", "evaluation_report", "neighbour_contributions"])
+def test_neighbours_are_not_shuffled(spark, data_root, name):
+    plan = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(user_a" not in plan and "neighbour_id#" not in "".join(line for line in plan.splitlines() if "hashpartitioning" in line)
