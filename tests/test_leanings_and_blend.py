@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from fixtures import REVIEW_SCHEMA, heldout_df, train_df
+from tastemap.operators import leanings
 from tastemap.operators.leanings import fit_leanings
 from tastemap.plans.blending import MODELS, blend_job, least_squares_mix
 from tastemap.plans.pipelines import bias_based_cf_job
@@ -46,6 +47,24 @@ def test_predictions_equal_a_direct_solution(spark, scratch, penalty):
     assert result.report["n"] == len(asked)
 
 
+def test_a_step_does_not_shuffle_the_rated_pairs(spark):
+    coded = spark.range(3000).selectExpr("cast(id % 70 as int) user_idx", "cast(id % 90 as int) business_idx", "1L n")
+    by_user, by_business = (leanings._in_buckets(coded, key) for key in ("user_idx", "business_idx"))
+    users = spark.range(70).selectExpr("cast(id as int) user_idx", "2.0D weight")
+    values = spark.range(90).selectExpr("cast(id as int) business_idx", "1.0D value")
+    kept = {name: spark.conf.get(name) for name in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.shuffle.partitions")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        for partitions in ("8", "200"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            plan = leanings._through_users(by_user, by_business, users, values)._jdf.queryExecution().executedPlan().toString()
+            # Both sums, the values, the users' weights: what is joined with them stays where it is.
+            assert plan.count("Bucketed: true") == 2 and plan.count("Exchange hashpartitioning") <= 5
+    finally:
+        for name, value in kept.items():
+            spark.conf.set(name, value)
+
+
 def test_leanings_of_no_ratings(spark):
     mean, users, businesses = fit_leanings(spark.createDataFrame([], "user_idx int, business_idx int, rating double"))
     assert (mean, users.collect(), businesses.collect()) == (None, [], [])
