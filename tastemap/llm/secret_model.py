@@ -47,20 +47,21 @@ class SecretModel:
         answers = np.maximum(columns @ w["kernel"] + w["bias"], 0)
         places = [answers[:, a:b].argmax(axis=1) + a for a, b in self.REGIONS]
         strongest = np.concatenate([np.take_along_axis(answers, p[:, None], 1)[:, 0] for p in places], axis=1)
-        return strongest @ w["out"] + w["out_bias"], {"windows": windows, "columns": columns, "places": places, "strongest": strongest}
+        return strongest @ w["out"] + w["out_bias"], {"windows": windows, "places": places, "strongest": strongest}
 
     def _gradients(self, views: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         logits, held = self._forward(views)
         error = ((1 / (1 + np.exp(-logits))) - labels).astype(np.float32) / len(views)
         back = error[:, None] * self.weights["out"] * (held["strongest"] > 0)
         rows = np.arange(len(views))[:, None]
-        vectors, kernel = np.zeros_like(self.weights["vectors"]), np.zeros_like(self.weights["kernel"])
-        for i, place in enumerate(held["places"]):
-            part = back[:, i * FILTERS : (i + 1) * FILTERS]
-            # Only the strongest answer of a filter in a region passes its error on.
-            kernel += np.einsum("nfk,nf->kf", held["columns"][rows, place], part)
-            spread = (part[:, :, None] * self.weights["kernel"].T).reshape(-1, VECTOR)
-            np.add.at(vectors, held["windows"][rows, place].reshape(-1), spread)
+        # Only the strongest answer of a filter in a region passes its error on: to each character that it read, by place in the kernel.
+        read = np.concatenate([held["windows"][rows, place] for place in held["places"]], axis=1).astype(np.int64)
+        filters = np.tile(np.arange(FILTERS), len(self.REGIONS))
+        cells = (read * KERNEL + np.arange(KERNEL)) * FILTERS + filters[:, None]
+        passed = np.bincount(cells.ravel(), np.repeat(back.ravel(), KERNEL), CHARACTERS * KERNEL * FILTERS)
+        passed = passed.reshape(CHARACTERS, KERNEL * FILTERS).astype(np.float32)
+        kernel = (self.weights["vectors"].T @ passed).reshape(VECTOR, KERNEL, FILTERS).transpose(1, 0, 2).reshape(-1, FILTERS)
+        vectors = passed @ self.weights["kernel"].reshape(KERNEL, VECTOR, FILTERS).transpose(0, 2, 1).reshape(-1, VECTOR)
         bias = back.reshape(len(views), -1, FILTERS).sum(axis=(0, 1))
         return {"vectors": vectors, "kernel": kernel, "bias": bias, "out": held["strongest"].T @ error, "out_bias": error.sum(keepdims=True)}
 
@@ -80,27 +81,49 @@ class SecretModel:
                     square[k] = 0.999 * square[k] + 0.001 * g * g
                     self.weights[k] -= rate * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.999**step)) + 1e-7)
 
+    def packed(self) -> bytes:
+        """All weights in one piece, in the order that :meth:`take_mean` reads."""
+        return b"".join(w.tobytes() for w in self.weights.values())
+
+    def take_mean(self, packed: list[bytes]) -> None:
+        """Takes the mean of the weights of models that were trained apart."""
+        mean = np.mean([np.frombuffer(p, np.float32) for p in packed], axis=0, dtype=np.float64).astype(np.float32)
+        ends = np.cumsum([w.size for w in self.weights.values()])
+        self.weights = {k: part.reshape(w.shape) for (k, w), part in zip(self.weights.items(), np.split(mean, ends[:-1]))}
+
     def calibrate(self, views: np.ndarray, labels: np.ndarray, recall: float) -> None:
         """Fits a logistic curve to held-back findings, then takes the highest threshold that keeps the recall."""
-        logits = self._forward(views)[0].astype(np.float64)
+        self.calibrate_counts(self.logits(views), labels, np.ones(len(labels)), recall)
+
+    def calibrate_counts(self, logits: np.ndarray, labels: np.ndarray, counts: np.ndarray, recall: float) -> None:
+        """:meth:`calibrate` from how often each output occurs with each label."""
+        positive, total = counts[labels > 0].sum(), counts.sum()
         # Smoothed targets keep the curve finite when the classes part cleanly.
-        targets = np.where(labels > 0, (labels.sum() + 1) / (labels.sum() + 2), 1 / (len(labels) - labels.sum() + 2))
+        targets = np.where(labels > 0, (positive + 1) / (positive + 2), 1 / (total - positive + 2))
         design = np.stack([logits, np.ones_like(logits)])
         start = parameters = np.array([1.0, 0.0])
-        loss = lambda p: np.logaddexp(0, p @ design).sum() - targets @ (p @ design) + 5e-4 * ((p - start) ** 2).sum()
+        loss = lambda p: counts @ (np.logaddexp(0, p @ design) - targets * (p @ design)) + 5e-4 * ((p - start) ** 2).sum()
         for _ in range(50):
             chance = 1 / (1 + np.exp(-np.clip(parameters @ design, -30, 30)))
-            slope = design @ (chance - targets) + 1e-3 * (parameters - start)
-            curve = (design * chance * (1 - chance)) @ design.T + 1e-3 * np.eye(2)
+            slope = design @ (counts * (chance - targets)) + 1e-3 * (parameters - start)
+            curve = (design * counts * chance * (1 - chance)) @ design.T + 1e-3 * np.eye(2)
             step = np.linalg.solve(curve, slope)
             # Far from the best curve a whole step may overshoot it.
             while np.abs(step).max() > 1e-9 and loss(parameters - step) > loss(parameters):
                 step /= 2
             parameters = parameters - step
         self.scale, self.shift = parameters
-        found = np.sort(self.chances(views)[labels > 0])
-        self.threshold = float(found[int((1 - recall) * len(found))])
+        chances = self._chances(logits[labels > 0])
+        order = np.argsort(chances)
+        reached = np.cumsum(counts[labels > 0][order])
+        self.threshold = float(chances[order][np.searchsorted(reached, int((1 - recall) * positive), "right")])
+
+    def logits(self, views: np.ndarray) -> np.ndarray:
+        """The network's outputs before calibration."""
+        return np.concatenate([self._forward(views[i : i + 512])[0] for i in range(0, len(views), 512)] or [np.empty(0)]).astype(np.float64)
+
+    def _chances(self, logits: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(self.scale * logits + self.shift, -30, 30)))
 
     def chances(self, views: np.ndarray) -> np.ndarray:
-        logits = np.concatenate([self._forward(views[i : i + 512])[0] for i in range(0, len(views), 512)] or [np.empty(0)])
-        return 1 / (1 + np.exp(-np.clip(self.scale * logits.astype(np.float64) + self.shift, -30, 30)))
+        return self._chances(self.logits(views))

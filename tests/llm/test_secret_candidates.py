@@ -69,3 +69,21 @@ def test_a_long_list_of_hashes_takes_no_quadratic_time():
     begun = time.monotonic()
     assert all(found for _, _, found in secrets.candidates(text, secrets.rule_spans(text)))
     assert time.monotonic() - begun < 20
+
+
+def test_network_learns_from_every_labelled_view(spark, monkeypatch):
+    word, key, say = maker(7)
+    texts = [f"{say(3)} token = {key()} {say(3)} {word()}={word()}{word()}-{i}" for i in range(900)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    learned, judged = [], []
+    learn, count = secrets._learn, secrets._output_counts
+    monkeypatch.setattr(secrets, "PART_VIEWS", 200)
+    monkeypatch.setattr(secrets, "FOLDS", 7)
+    monkeypatch.setattr(secrets, "_learn", lambda model, views, *more: (learned.append(views), learn(model, views, *more)))
+    monkeypatch.setattr(secrets, "_output_counts", lambda model, views: (judged.append(views), count(model, views))[1])
+    model = secrets.train_model(docs)
+    seen = [bytes(r["view"]) for views in learned + judged for r in views.select("view", "label").distinct().collect()]
+    labelled = [bytes(r["view"]) for r in secrets.labelled_findings(docs).distinct().collect()]
+    assert len(learned) == 3 and sorted(seen) == sorted(labelled)
+    again = secrets.train_model(docs.repartition(5))
+    assert again.packed() == model.packed() and again.threshold == model.threshold
